@@ -34,7 +34,7 @@ from orderlake.session import (
     setting,
 )
 
-_DIM_KEY = "__dim_key"
+_DIM = "__dim_"
 _SALT = "__salt"
 
 
@@ -48,77 +48,82 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def _match(fact_key: Column, dim_key: Column, null_safe: bool) -> Column:
-    return fact_key.eqNullSafe(dim_key) if null_safe else fact_key == dim_key
+def _match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], null_safe: bool) -> Column:
+    cond = None
+    for lk, rk in pairs:
+        c = left[lk].eqNullSafe(right[rk]) if null_safe else left[lk] == right[rk]
+        cond = c if cond is None else cond & c
+    return cond
 
 
-def _hot_keys(fact: DataFrame, key: str, min_rows: int, max_keys: int) -> list:
-    """Keys of ``fact`` with at least ``min_rows`` rows, the largest first.
+def _hot_keys(fact: DataFrame, keys: list[str], min_rows: int, max_keys: int) -> DataFrame | None:
+    """Keys of ``fact`` with at least ``min_rows`` rows, as a small local frame.
 
-    The result is bounded by ``max_keys``, so collecting it is safe.
+    At most ``max_keys`` keys are kept (the largest), so collecting them is
+    safe; they are turned back into a frame to split both join sides.
     """
-    counts = fact.groupBy(key).count().where(F.col("count") >= min_rows)
-    return [r[0] for r in counts.orderBy(F.desc("count")).limit(max_keys).collect()]
-
-
-def _is_in(c: Column, values: list) -> Column:
-    """Null-aware membership, never null itself."""
-    non_null = [v for v in values if v is not None]
-    cond = c.isin(non_null) if non_null else F.lit(False)
-    cond = F.coalesce(cond, F.lit(False))
-    if any(v is None for v in values):
-        cond = cond | c.isNull()
-    return cond
+    counts = fact.groupBy(*keys).count().where(F.col("count") >= min_rows)
+    rows = counts.orderBy(F.desc("count")).limit(max_keys).select(*keys).collect()
+    if not rows:
+        return None
+    schema = fact.select(*keys).schema
+    return fact.sparkSession.createDataFrame(rows, schema)
 
 
 def dimension_join(
     fact: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "left",
     null_safe: bool = True,
 ) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``key`` (``left`` or ``inner``).
+    """Join ``fact`` to ``dim`` on ``key`` (one column or several), ``left`` or ``inner``.
 
-    The key column of the result comes from ``fact``; all other ``dim``
-    columns are appended.  Dimension keys may repeat: each fact row then pairs
-    with every matching dimension row.
+    Key columns of the result come from ``fact``; all other ``dim`` columns are
+    appended.  Dimension keys may repeat: each fact row then pairs with every
+    matching dimension row.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
+    keys = [key] if isinstance(key, str) else list(key)
     spark = fact.sparkSession
-    dim_k = dim.withColumnRenamed(key, _DIM_KEY)
-    dim_cols = [c for c in dim_k.columns if c != _DIM_KEY]
+    dim_k = dim
+    for k in keys:
+        dim_k = dim_k.withColumnRenamed(k, _DIM + k)
+    pairs = [(k, _DIM + k) for k in keys]
+    dim_cols = [c for c in dim_k.columns if not c.startswith(_DIM)]
 
     def joined(f: DataFrame, d: DataFrame, hint_broadcast: bool) -> DataFrame:
         d2 = F.broadcast(d) if hint_broadcast else d
-        out = f.join(d2, _match(f[key], d2[_DIM_KEY], null_safe), how)
+        out = f.join(d2, _match(f, d2, pairs, null_safe), how)
         return out.select(*[f[c] for c in fact.columns], *[d2[c] for c in dim_cols])
 
     max_rows = setting(spark, BROADCAST_MAX_ROWS_KEY)
     if has_at_most(dim_k, max_rows):
         return joined(fact, dim_k, True)
 
-    hot = _hot_keys(fact, key, setting(spark, HOT_KEY_MIN_ROWS_KEY), setting(spark, HOT_KEY_MAX_KEYS_KEY))
-    if not null_safe:
-        hot = [v for v in hot if v is not None]
-    if not hot:
+    hot = _hot_keys(fact, keys, setting(spark, HOT_KEY_MIN_ROWS_KEY), setting(spark, HOT_KEY_MAX_KEYS_KEY))
+    if hot is None:
         return joined(fact, dim_k, False)
 
-    is_hot = _is_in(F.col(key), hot)
-    hot_fact = fact.where(is_hot)
-    cold_fact = fact.where(~is_hot)
-    hot_dim = dim_k.where(_is_in(F.col(_DIM_KEY), hot))
-    cold_part = joined(cold_fact, dim_k.where(~_is_in(F.col(_DIM_KEY), hot)), False)
+    hot_b = F.broadcast(hot)
+    fact_pairs = [(k, k) for k in keys]
+    hot_fact = fact.join(hot_b, _match(fact, hot_b, fact_pairs, True), "left_semi")
+    cold_fact = fact.join(hot_b, _match(fact, hot_b, fact_pairs, True), "left_anti")
+    hot_dim = dim_k.join(hot_b, _match(dim_k, hot_b, pairs, True), "left_semi")
+    cold_dim = dim_k.join(hot_b, _match(dim_k, hot_b, pairs, True), "left_anti")
+    cold_part = joined(cold_fact, cold_dim, False)
 
     if has_at_most(hot_dim, max_rows):
         hot_part = joined(hot_fact, hot_dim, True)
     else:
         buckets = setting(spark, SALT_BUCKETS_KEY)
         # A deterministic salt: a retried task rebuilds the same buckets.
-        salted_fact = hot_fact.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets)))
+        salted_fact = hot_fact.withColumn(
+            _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
+        )
         salted_dim = hot_dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<long>")))
-        cond = _match(salted_fact[key], salted_dim[_DIM_KEY], null_safe) & (salted_fact[_SALT] == salted_dim[_SALT])
+        cond = _match(salted_fact, salted_dim, pairs, null_safe) & (salted_fact[_SALT] == salted_dim[_SALT])
         hot_part = salted_fact.join(salted_dim, cond, how).select(
             *[salted_fact[c] for c in fact.columns], *[salted_dim[c] for c in dim_cols]
         )
@@ -128,7 +133,7 @@ def dimension_join(
 def lookup_first(
     fact: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     order_by: str,
     columns: list[str],
     null_safe: bool = True,
@@ -139,5 +144,6 @@ def lookup_first(
     """
     from orderlake.operators.dedupe import keep_first
 
-    first = keep_first(dim.select(key, order_by, *columns), key, order_by).select(key, *columns)
-    return dimension_join(fact, first, key, "left", null_safe)
+    keys = [key] if isinstance(key, str) else list(key)
+    first = keep_first(dim.select(*keys, order_by, *columns), keys, order_by).select(*keys, *columns)
+    return dimension_join(fact, first, keys, "left", null_safe)

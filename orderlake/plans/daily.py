@@ -70,22 +70,17 @@ def _weighted(per: DataFrame, products: DataFrame, inventory: DataFrame) -> Data
     )
 
 
-def daily_summary(order_lines: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
-    """One record per file date whose day table has rows.
+def summarise_categories(by_cat: DataFrame, keys: list[str]) -> DataFrame:
+    """Daily summary records from per-category figures.
 
-    ``total_orders`` counts day-table rows; ``total_revenue`` sums their
-    totals (a missing total counts as 0) to cents; ``category_breakdown`` maps
-    each non-null category to its sum; ``top_category`` has the largest sum,
-    ties to the code-point-first name, null when no row has a category.
+    ``by_cat`` holds ``keys`` (ending with ``run_date``), ``category``,
+    ``rows`` (day-table rows) and ``money`` (their exact total).  Output: the
+    other keys, then date, total_orders, total_revenue, top_category and
+    category_breakdown, for days with at least one row.
     """
-    weighted = _weighted(_day_product_totals(order_lines), products, inventory)
-    by_cat = weighted.groupBy("run_date", "category").agg(
-        F.sum("rows").alias("rows"),
-        F.coalesce(F.sum("money"), F.lit(0).cast(MONEY_SUM_TYPE)).cast(MONEY_SUM_TYPE).alias("money"),
-    )
     named = F.col("category").isNotNull()
     entry = F.struct(F.col("category").alias("key"), F.col("money").cast("double").alias("value"))
-    per_day = by_cat.groupBy("run_date").agg(
+    per_day = by_cat.groupBy(*keys).agg(
         F.sum("rows").cast("long").alias("total_orders"),
         F.sum("money").cast(MONEY_SUM_TYPE).alias("revenue"),
         F.collect_list(F.when(named, entry)).alias("entries"),
@@ -94,6 +89,7 @@ def daily_summary(order_lines: DataFrame, products: DataFrame, inventory: DataFr
         ),
     )
     return per_day.where(F.col("total_orders") > 0).select(
+        *[k for k in keys if k != "run_date"],
         F.date_format("run_date", "yyyy-MM-dd").alias("date"),
         "total_orders",
         F.round(F.col("revenue"), 2).cast("double").alias("total_revenue"),
@@ -102,6 +98,22 @@ def daily_summary(order_lines: DataFrame, products: DataFrame, inventory: DataFr
     )
 
 
+def daily_summary(order_lines: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """One record per file date whose day table has rows.
+
+    ``total_orders`` counts day-table rows; ``total_revenue`` sums their
+    totals (a missing total counts as 0) to cents; ``category_breakdown`` maps
+    each non-null category to its sum; ``top_category`` has the largest sum,
+    ties to the code-point-first name, null when no row has a category.
+    """
+    weighted = _weighted(_day_product_totals(order_lines), products, inventory)
+    by_cat = weighted.groupBy("run_date", "category").agg(
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum("money"), F.lit(0).cast(MONEY_SUM_TYPE)).cast(MONEY_SUM_TYPE).alias("money"),
+    )
+    return summarise_categories(by_cat, ["run_date"])
+
+
 def join_fanout(order_lines: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per file date: completed lines and the day-table rows they become."""
     product_rows = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_rows"))
