@@ -197,3 +197,25 @@ def load_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = fresh_database(spark, out)
     rows = B.load_dimensions(spark, T_.landing_files(spark, tables_dir), db, out)
     return rows.select("shop", "file_line", "product_id", "product_name", "category", "price")
+
+
+# Reference SQL (DuckDB dialect) for the round trips whose stored rows are
+# fixed by the input tables, over views named after the tables.
+ORDER_LINES_SQL = "SELECT * FROM order_lines"
+
+ORDER_LINES_TWICE_SQL = "SELECT * FROM order_lines UNION ALL SELECT * FROM order_lines"
+
+STORED_DAY_TABLES_SQL = D.DAY_TABLE_SQL
+
+PUBLISHED_SUMMARY_SQL = D.DAILY_SUMMARY_SQL
+
+ENRICHED_READ_BACK_SQL = f"""
+SELECT order_id, order_date, product_id, product_name, category, qty, order_total, stock_on_hand
+FROM ({E.ENRICHED_ORDERS_SQL})
+"""
+
+ALERT_FILE_LINES_SQL = f"""
+WITH s AS ({D.DAILY_SUMMARY_SQL}),
+a AS (SELECT count(*) AS alerts FROM ({R.STOCK_ALERTS_SQL}))
+SELECT s.date, CAST(a.alerts AS BIGINT) AS alerts FROM s, a WHERE a.alerts > 0
+"""
