@@ -67,11 +67,14 @@ def store_day_tables(spark: SparkSession, order_lines: DataFrame, products: Data
 
     File dates without rows (all lines not completed) get an empty partition.
     """
-    rows = D.day_tables(order_lines, products, inventory)
-    S.replace_partitions(rows.select(*DAY_TABLE_SCHEMA.fieldNames()), store)
-    dates = [r[0] for r in D.with_run_date(order_lines).select("run_date").where("run_date IS NOT NULL").distinct().collect()]
-    have = {r[0] for r in S.read_store(spark, store, DAY_TABLE_SCHEMA).select("run_date").distinct().collect()}
-    S.clear_partitions(spark, DAY_TABLE_SCHEMA, store, sorted(set(dates) - have))
+    rows = D.day_tables(order_lines, products, inventory).select(*DAY_TABLE_SCHEMA.fieldNames())
+    # Checkpointed in the shared folder: computed once, for the write and for
+    # the list of days that now have rows.
+    rows = rows.checkpoint(eager=True)
+    before = {r[0] for r in S.read_store(spark, store, DAY_TABLE_SCHEMA).select("run_date").distinct().collect()}
+    loaded = {r[0] for r in rows.select("run_date").distinct().collect()}
+    S.replace_partitions(rows, store, ["run_date"])
+    S.clear_partitions(spark, DAY_TABLE_SCHEMA, store, [{"run_date": d} for d in sorted(before - loaded)])
     return S.read_store(spark, store, DAY_TABLE_SCHEMA)
 
 

@@ -19,76 +19,100 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
-def _partition_path(root: str, column: str, value: dt.date) -> str:
-    return f"{root.rstrip('/')}/{column}={value.isoformat()}"
+def _partition_path(root: str, values: dict[str, object]) -> str:
+    parts = "/".join(f"{k}={v.isoformat() if hasattr(v, 'isoformat') else v}" for k, v in values.items())
+    return f"{root.rstrip('/')}/{parts}"
 
 
-def replace_partition(df: DataFrame, root: str, value: dt.date, column: str = "run_date") -> None:
-    """Replace one day partition of a store, even with zero rows.
+def replace_partition(df: DataFrame, root: str, values: dict[str, object], fmt: str = "parquet") -> None:
+    """Replace one partition of a store (e.g. ``{"run_date": d, "shop": s}``), even with zero rows.
 
-    ``df`` holds the day's rows without the partition column.  Overwriting the
-    partition path clears it when ``df`` is empty, where a dynamic overwrite
-    would leave the old rows in place.
+    ``df`` holds the partition's rows without the partition columns.
+    Overwriting the partition path clears it when ``df`` is empty, where a
+    dynamic overwrite would leave the old rows in place.
     """
-    df.write.mode("overwrite").parquet(_partition_path(root, column, value))
+    df.write.mode("overwrite").format(fmt).save(_partition_path(root, values))
 
 
-def replace_partitions(df: DataFrame, root: str, column: str = "run_date") -> None:
+def replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite).
 
-    Rows are clustered by the partition column first, so each task writes
+    Rows are clustered by the partition columns first, so each task writes
     few partitions and each partition gets few files.
     """
     (
-        df.repartition(column)
+        df.repartition(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(root)
     )
 
 
-def clear_partitions(spark: SparkSession, schema: T.StructType, root: str, values: list[dt.date],
-                     column: str = "run_date") -> None:
-    """Make the given day partitions empty (days that now have no rows)."""
-    data_schema = T.StructType([f for f in schema.fields if f.name != column])
-    empty = spark.createDataFrame([], data_schema)
-    for v in values:
-        replace_partition(empty, root, v, column)
+def clear_partitions(
+    spark: SparkSession, schema: T.StructType, root: str, partitions: list[dict[str, object]], fmt: str = "parquet"
+) -> None:
+    """Make the given partitions empty (e.g. shop-days that now have no rows)."""
+    for values in partitions:
+        data_schema = T.StructType([f for f in schema.fields if f.name not in values])
+        replace_partition(spark.createDataFrame([], data_schema), root, values, fmt)
 
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """A day-partitioned store read back with its declared schema.
+    """A partitioned store read back with its declared schema.
 
-    Filters on the partition column prune whole day folders.
+    Filters on partition columns prune whole folders.  A store that does not
+    exist yet reads as empty.
     """
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
 
-def write_json_records(df: DataFrame, root: str, key: str = "date", dynamic: bool = True) -> None:
-    """One JSON object per row, stored in a folder per ``key`` value; null fields kept.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    The key is duplicated into a folder column so each record still carries it.
+
+def read_json_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """JSON records written by :func:`write_json_records`, with a declared schema."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(root).select(*schema.fieldNames())
+
+
+def write_json_records(df: DataFrame, root: str, key: str = "date", by: list[str] | None = None) -> None:
+    """One JSON object per row, in a folder per ``key`` value (and ``by`` columns).
+
+    Null fields are written, not omitted.  The key is copied into a folder
+    column so each record still carries it.  Folders present in ``df`` are
+    replaced; others are left alone.
     """
+    folders = ["day", *(by or [])]
     (
         df.withColumn("day", F.col(key))
-        .repartition("day")
+        .repartition(*folders)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", False)
-        .partitionBy("day")
+        .partitionBy(*folders)
         .json(root)
     )
 
 
-def write_csv_per_day(df: DataFrame, root: str, key: str = "date", dynamic: bool = True) -> None:
-    """A CSV file with a header line per ``key`` value (the key is the folder)."""
+def write_csv_per_day(df: DataFrame, root: str, key: str = "date", by: list[str] | None = None) -> None:
+    """A CSV file with a header line per ``key`` value (and ``by`` columns) as folders.
+
+    Folders present in ``df`` are replaced; others are left alone.
+    """
+    folders = [key, *(by or [])]
     (
-        df.repartition(key)
+        df.repartition(*folders)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("escape", '"')
-        .partitionBy(key)
+        .partitionBy(*folders)
         .csv(root)
     )

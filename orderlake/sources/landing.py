@@ -39,13 +39,18 @@ INVENTORY_FILES = ("inventory.csv", "Inventory.csv")
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def read_landing_dir(spark: SparkSession, root: str) -> DataFrame:
+# Glob of the dimension file names, in either accepted spelling.
+DIMENSION_GLOB = "{products,Products,inventory,Inventory}.csv"
+
+
+def read_landing_dir(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
     """A landing frame from files under ``root/<shop>/``: one row per file.
 
     Files are read whole (``wholetext``), so a file's header and its lines stay
     together in one row; zero-byte files are listed with an empty body.
+    ``names`` is a glob on the base names to read.
     """
-    raw = spark.read.format("text").option("wholetext", True).load(f"{root.rstrip('/')}/*/*")
+    raw = spark.read.format("text").option("wholetext", True).load(f"{root.rstrip('/')}/*/{names}")
     path = F.col("_metadata.file_path")
     rel = F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
     return raw.select(
