@@ -110,8 +110,9 @@ def dimension_join(
     fact_pairs = [(k, k) for k in keys]
     hot_fact = fact.join(hot_b, _match(fact, hot_b, fact_pairs, True), "left_semi")
     cold_fact = fact.join(hot_b, _match(fact, hot_b, fact_pairs, True), "left_anti")
-    hot_dim = dim_k.join(hot_b, _match(dim_k, hot_b, pairs, True), "left_semi")
-    cold_dim = dim_k.join(hot_b, _match(dim_k, hot_b, pairs, True), "left_anti")
+    dim_pairs = [(_DIM + k, k) for k in keys]
+    hot_dim = dim_k.join(hot_b, _match(dim_k, hot_b, dim_pairs, True), "left_semi")
+    cold_dim = dim_k.join(hot_b, _match(dim_k, hot_b, dim_pairs, True), "left_anti")
     cold_part = joined(cold_fact, cold_dim, False)
 
     if has_at_most(hot_dim, max_rows):
