@@ -42,12 +42,21 @@ def day_tables(order_lines: DataFrame, products: DataFrame, inventory: DataFrame
 
 
 def _day_product_totals(order_lines: DataFrame) -> DataFrame:
-    """(run_date, product_id, lines, money) of completed lines per file date."""
-    lines = with_run_date(order_lines).where(F.col("run_date").isNotNull() & is_completed("order_status"))
-    return lines.groupBy("run_date", "product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(exact_money(order_total("qty", "unit_price"))).alias("money"),
+    """(run_date, product_id, lines, money) of completed lines, per file and product.
+
+    Lines are first reduced per (source_file, product_id); the file date is
+    read from each file name once per group instead of once per line.
+    """
+    per_file = (
+        order_lines.where(is_completed("order_status"))
+        .groupBy("source_file", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(exact_money(order_total("qty", "unit_price"))).alias("money"),
+        )
     )
+    dated = with_run_date(per_file).where(F.col("run_date").isNotNull())
+    return dated.select("run_date", "product_id", "lines", "money")
 
 
 def _weighted(per: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -137,11 +146,19 @@ def _calendar(days: DataFrame, column: str = "run_date") -> DataFrame:
     return span.select(F.explode(F.sequence("lo", "hi")).alias(column))
 
 
+def _file_counts(order_lines: DataFrame) -> DataFrame:
+    """(run_date, lines, completed) per file date, counted per file first."""
+    per_file = order_lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(is_completed("order_status")).alias("completed")
+    )
+    dated = with_run_date(per_file).where(F.col("run_date").isNotNull())
+    return dated.groupBy("run_date").agg(F.sum("lines").alias("lines"), F.sum("completed").alias("completed"))
+
+
 def load_metrics(order_lines: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per calendar day between the first and last file date: lines, completed
     lines, stored day-table rows and whether the day has orders."""
-    dated = with_run_date(order_lines).where(F.col("run_date").isNotNull())
-    file_lines = dated.groupBy("run_date").agg(F.count(F.lit(1)).alias("file_lines"))
+    file_lines = _file_counts(order_lines).select("run_date", F.col("lines").alias("file_lines"))
     stored = join_fanout(order_lines, products, inventory)
     cal = _calendar(file_lines)
     out = cal.join(file_lines, "run_date", "left").join(stored, "run_date", "left")
@@ -156,10 +173,7 @@ def load_metrics(order_lines: DataFrame, products: DataFrame, inventory: DataFra
 
 def skip_empty_days(order_lines: DataFrame) -> DataFrame:
     """Days between the first and last file date with no completed line, and why."""
-    dated = with_run_date(order_lines).where(F.col("run_date").isNotNull())
-    per_day = dated.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(is_completed("order_status")).alias("completed")
-    )
+    per_day = _file_counts(order_lines)
     cal = _calendar(per_day)
     out = cal.join(per_day, "run_date", "left")
     return out.where(F.coalesce("completed", F.lit(0)) == 0).select(

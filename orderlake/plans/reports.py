@@ -188,7 +188,9 @@ def _user_activity(orders: DataFrame) -> DataFrame:
     of the history and are combined map-side, so a very active user costs one
     small set per task.
     """
-    lines = orders.where(F.col("user_id").isNotNull()).select("user_id", month_key("order_date").alias("m"))
+    # Months as yyyyMM integers: cheap to compute per line, formatted at the end.
+    m = F.year("order_date") * 100 + F.month("order_date")
+    lines = orders.where(F.col("user_id").isNotNull()).select("user_id", m.alias("m"))
     return lines.groupBy("user_id").agg(
         F.min("m").alias("cohort_month"),
         F.collect_set("m").alias("months"),
@@ -196,6 +198,11 @@ def _user_activity(orders: DataFrame) -> DataFrame:
     )
 
 
+def _month_text(m):
+    """``yyyy-MM`` from a yyyyMM integer (null stays null)."""
+    return F.format_string("%04d-%02d", F.floor(m / 100).cast("int"), F.pmod(m, F.lit(100)).cast("int"))
+
+
 def user_first_month(orders: DataFrame) -> DataFrame:
     """Each buyer's first order month (``yyyy-MM``), over lines of every status."""
     return (
@@ -216,25 +223,30 @@ def _active_rows(activity: DataFrame) -> DataFrame:
     Lines without a date form an order month of null, as a SQL group would.
     """
     months = F.when(
-        F.col("undated"), F.concat(F.col("months"), F.array(F.lit(None).cast("string")))
+        F.col("undated"), F.concat(F.col("months"), F.array(F.lit(None).cast("int")))
     ).otherwise(F.col("months"))
     return activity.select("user_id", "cohort_month", F.explode(months).alias("order_month"))
 
 
 def cohort_active_users(orders: DataFrame) -> DataFrame:
     """Exact distinct active users per cohort month and order month."""
-    return (
+    counts = (
         _active_rows(_user_activity(orders))
         .groupBy("cohort_month", "order_month")
         .agg(F.count(F.lit(1)).alias("user_count"))
     )
+    return counts.select(
+        F.when(F.col("cohort_month").isNotNull(), _month_text(F.col("cohort_month"))).alias("cohort_month"),
+        F.when(F.col("order_month").isNotNull(), _month_text(F.col("order_month"))).alias("order_month"),
+        "user_count",
+    )
 
 
 def _retention(counts: DataFrame, sizes: DataFrame) -> DataFrame:
     # Cohort sizes are one row per month: a tiny side, joined by broadcast.
     out = counts.join(F.broadcast(sizes), "cohort_month", "inner").select(
-        "cohort_month",
-        "order_month",
+        F.when(F.col("cohort_month").isNotNull(), _month_text(F.col("cohort_month"))).alias("cohort_month"),
+        F.when(F.col("order_month").isNotNull(), _month_text(F.col("order_month"))).alias("order_month"),
         F.col("user_count").cast("long").alias("user_count"),
         F.col("cohort_size").cast("long").alias("cohort_size"),
         ratio_half_up_2("user_count", "cohort_size").alias("retention_rate"),
