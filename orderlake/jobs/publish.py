@@ -222,3 +222,21 @@ WITH s AS ({D.DAILY_SUMMARY_SQL}),
 a AS (SELECT count(*) AS alerts FROM ({R.STOCK_ALERTS_SQL}))
 SELECT s.date, CAST(a.alerts AS BIGINT) AS alerts FROM s, a WHERE a.alerts > 0
 """
+
+
+def _store_ddl() -> str:
+    cols = [f for f in P.DAY_STORE_SCHEMA.fields if f.name not in ("run_date", "shop")]
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cols)
+    return f"{ddl}, run_date date, shop string"
+
+
+def scan_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed day, register the day store as a table, read it back by SQL."""
+    from orderlake.sources import stored
+
+    root = work_dir(spark, "stored")
+    P.backfill(spark, T_.landing_files(spark, tables_dir), root, reports=False)
+    db = fresh_database(spark, f"{root}/catalog")
+    table = stored.register_day_store(spark, f"{db}.orders_by_day", f"{root}/orders", _store_ddl())
+    cols = ", ".join(P.DAY_STORE_SCHEMA.fieldNames())
+    return stored.scan_table(spark, f"SELECT {cols} FROM {table}")

@@ -130,6 +130,16 @@ def stock_tier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stock_with_tier(T.inventory(spark, tables_dir))
 
 
+def warehouse_stock_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows and units per warehouse and alert tier."""
+    return reports.warehouse_stock_tiers(T.inventory(spark, tables_dir))
+
+
+def monthly_category_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue per month and category with the month-over-month change."""
+    return reports.monthly_category_revenue(T.order_lines(spark, tables_dir), T.products(spark, tables_dir))
+
+
 def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly cohort retention over every status."""
     return reports.cohort_retention(T.order_lines(spark, tables_dir))

@@ -53,6 +53,8 @@ PAIRS = {
     "unknown_product_lines": (R.unknown_product_lines_job, A.UNKNOWN_PRODUCT_LINES_SQL),
     "status_values": (R.status_values_job, A.STATUS_VALUES_SQL),
     "check_many_to_one": (R.check_many_to_one_job, A.MANY_TO_ONE_SQL),
+    "warehouse_stock_tiers": (R.warehouse_stock_tiers_job, P.WAREHOUSE_STOCK_TIERS_SQL),
+    "monthly_category_revenue": (R.monthly_category_revenue_job, P.MONTHLY_CATEGORY_REVENUE_SQL),
     "write_parquet": (PJ.write_parquet_job, PJ.ORDER_LINES_SQL),
     "write_table": (PJ.write_table_job, PJ.ORDER_LINES_TWICE_SQL),
     "scan_parquet": (PJ.scan_parquet_job, PJ.ENRICHED_READ_BACK_SQL),
