@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import (
-    completed_flag,
     day_of,
     exact_amount,
     is_cancelled,
@@ -344,9 +343,9 @@ __all__ = [
     "cohort_active_users",
     "cohort_retention",
     "cohort_sizes",
-    "completed_flag",
     "daily_revenue",
     "low_stock",
+    "monthly_category_revenue",
     "product_performance",
     "revenue_by_day",
     "revenue_by_day_category",
@@ -354,6 +353,7 @@ __all__ = [
     "stock_with_tier",
     "top_category_per_day",
     "user_first_month",
+    "warehouse_stock_tiers",
 ]
 
 

@@ -6,7 +6,6 @@ path being replaced, so a rerun never appends a second copy.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from orderlake.operators.dedupe import keep_first
 from orderlake.plans import daily, enrich, reports
