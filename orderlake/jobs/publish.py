@@ -21,7 +21,7 @@ from orderlake.plans import enrich as E
 from orderlake.plans import pipeline as P
 from orderlake.plans import reports as R
 from orderlake.schemas import DAY_TABLE_COLUMNS
-from orderlake.session import work_dir
+from orderlake.session import shared_root, work_dir
 from orderlake.sinks import files as S
 from orderlake.sinks import tables as TS
 from orderlake.sources import tables as T_
@@ -67,6 +67,7 @@ def store_day_tables(spark: SparkSession, order_lines: DataFrame, products: Data
 
     File dates without rows (all lines not completed) get an empty partition.
     """
+    shared_root(spark)
     rows = D.day_tables(order_lines, products, inventory).select(*DAY_TABLE_SCHEMA.fieldNames())
     # Checkpointed in the shared folder: computed once, for the write and for
     # the list of days that now have rows.

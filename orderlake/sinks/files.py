@@ -36,11 +36,13 @@ def replace_partition(df: DataFrame, root: str, values: dict[str, object], fmt:
 def replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite).
 
-    Rows are clustered by the partition columns first, so each task writes
-    few partitions and each partition gets few files.
+    Rows are clustered by the partition columns with a ``rebalance`` hint, so
+    each task writes few partitions, and adaptive execution splits a
+    partition holding a large share of the rows over several tasks (and
+    files) instead of sending it to one.
     """
     (
-        df.repartition(*columns)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
@@ -91,7 +93,7 @@ def write_json_records(df: DataFrame, root: str, key: str = "date", by: list[str
     folders = ["day", *(by or [])]
     (
         df.withColumn("day", F.col(key))
-        .repartition(*folders)
+        .hint("rebalance", *folders)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", False)
@@ -107,7 +109,7 @@ def write_csv_per_day(df: DataFrame, root: str, key: str = "date", by: list[str]
     """
     folders = [key, *(by or [])]
     (
-        df.repartition(*folders)
+        df.hint("rebalance", *folders)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
