@@ -76,12 +76,16 @@ def dimension_join(
     key: str | list[str],
     how: str = "left",
     null_safe: bool = True,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key`` (one column or several), ``left`` or ``inner``.
 
     Key columns of the result come from ``fact``; all other ``dim`` columns are
     appended.  Dimension keys may repeat: each fact row then pairs with every
-    matching dimension row.
+    matching dimension row.  ``bound`` is an optional frame with at least as
+    many rows as ``dim`` (such as the raw table a deduplicated or aggregated
+    ``dim`` comes from); its row count is checked instead, so the size proof
+    reads a limited scan rather than running ``dim``'s aggregation twice.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
@@ -99,7 +103,7 @@ def dimension_join(
         return out.select(*[f[c] for c in fact.columns], *[d2[c] for c in dim_cols])
 
     max_rows = setting(spark, BROADCAST_MAX_ROWS_KEY)
-    if has_at_most(dim_k, max_rows):
+    if has_at_most(dim_k if bound is None else bound, max_rows):
         return joined(fact, dim_k, True)
 
     hot = _hot_keys(fact, keys, setting(spark, HOT_KEY_MIN_ROWS_KEY), setting(spark, HOT_KEY_MAX_KEYS_KEY))
@@ -147,4 +151,5 @@ def lookup_first(
 
     keys = [key] if isinstance(key, str) else list(key)
     first = keep_first(dim.select(*keys, order_by, *columns), keys, order_by).select(*keys, *columns)
-    return dimension_join(fact, first, keys, "left", null_safe)
+    # The raw dimension has at least as many rows as its first rows.
+    return dimension_join(fact, first, keys, "left", null_safe, bound=dim.select(*keys))
