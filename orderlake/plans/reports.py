@@ -301,16 +301,19 @@ def _retention(counts: DataFrame, sizes: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame, completed_only: bool = False) -> DataFrame:
     """Share of each first-month cohort active in each month, exactly.
 
-    Users without any dated line have no cohort and drop out.  Sorted by
-    cohort month, then order month.
+    Every user is active in their own cohort month, so a cohort's size is its
+    user count in that month: the sizes come from the same counts, with no
+    second pass over the lines.  Users without any dated line have no cohort
+    and drop out.  Sorted by cohort month, then order month.
     """
     lines = orders.where(is_completed("order_status")) if completed_only else orders
-    activity = _user_activity(lines)
-    counts = _active_rows(activity).groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("user_count"))
-    sizes = (
-        activity.where(F.col("cohort_month").isNotNull())
-        .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = (
+        _active_rows(_user_activity(lines))
+        .groupBy("cohort_month", "order_month")
+        .agg(F.count(F.lit(1)).alias("user_count"))
+    )
+    sizes = counts.where(F.col("order_month") == F.col("cohort_month")).select(
+        "cohort_month", F.col("user_count").alias("cohort_size")
     )
     return _retention(counts, sizes)
 
@@ -319,20 +322,18 @@ def approx_cohort_retention(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Cohort retention with HyperLogLog++ distinct counts (relative error ``rsd``).
 
     A user's cohort needs the exact first month, so the user-keyed stage is the
-    same as in :func:`cohort_retention`; the counting stages keep fixed-size
+    same as in :func:`cohort_retention`; the counting stage keeps fixed-size
     sketches per cohort and month, which can be merged across runs or
-    partitions without keeping user ids.  Keys are exact; counts are estimates.
+    partitions without keeping user ids.  A cohort's size is the estimate for
+    its own month.  Keys are exact; counts are estimates.
     """
-    activity = _user_activity(orders)
     counts = (
-        _active_rows(activity)
+        _active_rows(_user_activity(orders))
         .groupBy("cohort_month", "order_month")
         .agg(F.approx_count_distinct("user_id", rsd).alias("user_count"))
     )
-    sizes = (
-        activity.where(F.col("cohort_month").isNotNull())
-        .groupBy("cohort_month")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("cohort_size"))
+    sizes = counts.where(F.col("order_month") == F.col("cohort_month")).select(
+        "cohort_month", F.col("user_count").alias("cohort_size")
     )
     return _retention(counts, sizes)
 

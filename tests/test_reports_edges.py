@@ -149,3 +149,20 @@ def test_daily_summary_fans_out_and_breaks_ties_by_name(spark):
     assert daily.day_tables(o, p, i).count() == 4
     empty = {r.run_date: r.reason for r in daily.skip_empty_days(o).collect()}
     assert empty == {dt.date(2024, 1, 3): "no completed orders"}
+
+
+def test_approximate_cohorts_stay_close_to_exact(spark, odd):
+    from orderlake.sources import tables as T
+
+    lines = T.order_lines(spark, odd)
+    exact = {(r.cohort_month, r.order_month): r for r in reports.cohort_retention(lines).collect()}
+    approx = {(r.cohort_month, r.order_month): r for r in reports.approx_cohort_retention(lines).collect()}
+    assert set(exact) == set(approx)
+    close = sum(
+        abs(approx[k].user_count - e.user_count) <= 0.02 * e.user_count
+        and abs(approx[k].cohort_size - e.cohort_size) <= 0.02 * e.cohort_size
+        for k, e in exact.items()
+    )
+    assert close >= 0.95 * len(exact)
+    assert all(abs(approx[k].retention_rate - e.retention_rate) <= 0.05 for k, e in exact.items())
+    assert all(r.user_count >= 1 and r.cohort_size >= 1 for r in approx.values())
