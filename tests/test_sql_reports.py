@@ -1,0 +1,23 @@
+"""The reports written as SQL text give the same rows as the DataFrame reports."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import spark_rows
+from orderlake.plans import reports, sql_reports
+from orderlake.sources import tables as T
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sql_text_reports_match_dataframe_reports(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    o, p, i = T.order_lines(spark, d), T.products(spark, d), T.inventory(spark, d)
+    sql_reports.import_tables(spark, o, p, i)
+    assert spark_rows(sql_reports.run_report(spark, "daily_revenue")) == spark_rows(reports.daily_revenue(o, p))
+    assert spark_rows(sql_reports.run_report(spark, "product_performance")) == spark_rows(
+        reports.product_performance(o, p))
+    assert spark_rows(sql_reports.run_report(spark, "low_stock")) == spark_rows(reports.low_stock(i, p))
+    assert spark_rows(sql_reports.run_report(spark, "cohort_retention")) == spark_rows(reports.cohort_retention(o))
+    sizes = {r.report: r.result_rows for r in sql_reports.report_sizes(spark).collect()}
+    assert sizes["low_stock"] == reports.low_stock(i, p).count()
