@@ -162,7 +162,7 @@ def header_gaps(landing: DataFrame, contract: list[tuple[str, str]] = ORDERS_CON
     """
     fs = L.order_files(landing, pattern).where(F.length("body") > 0)
     headers, width = L.header_names(fs)
-    header = L._fields(L._header_line(F.col("body")), width)
+    header = L.csv_fields(L.header_line(F.col("body")), width)
     per_file = fs.select("shop", "file_name", F.filter(header, lambda x: x.isNotNull()).alias("header"))
     wanted = F.array(*[F.lit(c) for c, _ in contract])
     per_file = per_file.withColumn("missing", F.filter(wanted, lambda c: ~F.array_contains(F.col("header"), c)))

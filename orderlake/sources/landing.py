@@ -86,7 +86,7 @@ def matching(landing_files: DataFrame, pattern: str = ORDERS_PATTERN) -> DataFra
     return landing_files.where(F.col("base").rlike(glob_regex(pattern)))
 
 
-def _header_line(body: Column) -> Column:
+def header_line(body: Column) -> Column:
     return F.regexp_replace(F.substring_index(body, "\n", 1), "\r$", "")
 
 
@@ -98,7 +98,7 @@ def _parse_header(line: str) -> list[str]:
 
 def header_names(landing_files: DataFrame) -> tuple[list[list[str]], int]:
     """The distinct headers among ``landing_files`` and the widest one's size."""
-    lines = [r[0] for r in landing_files.select(_header_line(F.col("body")).alias("h")).distinct().collect()]
+    lines = [r[0] for r in landing_files.select(header_line(F.col("body")).alias("h")).distinct().collect()]
     headers = [_parse_header(h) for h in lines]
     width = max([len(h) for h in headers] + [1])
     return headers, width
@@ -111,7 +111,7 @@ def column_union(headers: list[list[str]], canonical: list[str] | None = None) -
     return first + sorted(names - set(first))
 
 
-def _fields(text: Column, width: int) -> Column:
+def csv_fields(text: Column, width: int) -> Column:
     schema = ", ".join(f"_c{i} STRING" for i in range(width))
     parsed = F.from_csv(text, schema, _CSV_OPTIONS)
     return F.array(*[parsed[f"_c{i}"] for i in range(width)])
@@ -133,7 +133,7 @@ def parse_lines(
     if columns is None:
         columns = column_union(headers, canonical)
     keep = keep or []
-    header = _fields(_header_line(F.col("body")), width)
+    header = csv_fields(header_line(F.col("body")), width)
     with_lines = landing_files.select(
         "shop",
         F.col("base").alias("_source"),
@@ -148,7 +148,7 @@ def parse_lines(
         (F.col("__pos") + 1).cast("long").alias("file_line"),
         *keep,
         "__header",
-        _fields(line, width).alias("__fields"),
+        csv_fields(line, width).alias("__fields"),
     )
     raw = []
     for name in columns:
