@@ -148,3 +148,21 @@ def test_contract_text_and_dimension_files(spark):
     assert [(r.product_id, r.category, r.price) for r in typed] == [(1, "nan", 2.0), (2, "Home ", 3.0)]
     with pytest.raises(Exception):
         X.dimension_rows(df, "products", daily_form=True, on_missing="raise")
+
+
+def test_landing_directory_reads_as_a_landing_frame(spark, scratch):
+    import os
+
+    # Made-up exports written as files, one folder per shop.
+    os.makedirs(f"{scratch}/s1")
+    with open(f"{scratch}/s1/orders_20240101.csv", "w") as f:
+        f.write('order_id,order_date,order_status,channel\n1,2024-01-01,completed,"web, app"\n')
+    with open(f"{scratch}/s1/products.csv", "w") as f:
+        f.write("product_id,product_name,category,price\n1,Mug,Kitchen,2.0\n")
+    frame = L.read_landing_dir(spark, scratch)
+    assert {r.file_name for r in frame.collect()} == {"s1/orders_20240101.csv", "s1/products.csv"}
+    rows = L.parse_lines(L.order_files(frame)).collect()
+    assert [(r.shop, r._source, r.file_line, r.order_id, r.channel) for r in rows] == [
+        ("s1", "orders_20240101.csv", 2, "1", "web, app")]
+    dims = L.read_landing_dir(spark, scratch, L.DIMENSION_GLOB)
+    assert [r.file_name for r in dims.collect()] == ["s1/products.csv"]
