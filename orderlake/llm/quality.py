@@ -16,7 +16,7 @@ LIMITS = (
     ("mean_word_chars", 2, 12),
     ("symbol_ratio", None, 0.1),
     ("stop_word_ratio", 0.005, None),
-    ("dup_line_ratio", None, 0.3),
+    ("dup_line_ratio", None, 0.4),
     ("repeat_word_ratio", None, 0.5),
 )
 

@@ -145,10 +145,13 @@ def train_chain(
 
 
 def _fitted(vectors: DataFrame) -> LogisticRegressionModel | None:
-    """A logistic regression, or None if there are not two classes to tell apart."""
-    if vectors.agg(F.count_distinct("label")).first()[0] < 2:
+    """A logistic regression in which both classes weigh the same, or None if there is one class only."""
+    rate = vectors.agg(F.avg("label")).first()[0]
+    if not rate or rate == 1:
         return None
-    return LogisticRegression(maxIter=25, regParam=0.0003, standardization=False).fit(vectors)
+    weight = F.when(F.col("label") == 1, 0.5 / rate).otherwise(0.5 / (1 - rate))
+    model = LogisticRegression(maxIter=30, regParam=0.0001, standardization=False, weightCol="weight")
+    return model.fit(vectors.withColumn("weight", weight))
 
 
 def _weights(model: LogisticRegressionModel | None, docs: float, positive: float, size: int) -> tuple[np.ndarray, float]:
