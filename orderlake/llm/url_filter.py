@@ -118,8 +118,9 @@ def filtered_urls(
         .where(F.size(F.array_except("rule", "tokens")) == 0)
         .groupBy("tokens").agg(F.array_sort(F.collect_list(F.array_join("rule", " "))).alias("mined"))
     )
+    # Written first, so that the join can be broadcast, or split where one set is very common.
     return (
-        judged.join(found, "tokens", "left")
+        judged.join(stored(found, "mined-verdicts"), "tokens", "left")
         .select(
             "page_id", "host", "path", F.col("listed.rule").alias("rule"),
             F.coalesce("listed.verdict", F.when(F.col("mined").isNotNull(), BLOCK).otherwise(ALLOW)).alias("verdict"),
