@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import stored, utf8
@@ -78,17 +78,16 @@ class LanguageModel:
 def train_languages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", most_docs: int = TRAINING_DOCS
 ) -> LanguageModel:
-    """Learn from up to ``most_docs`` documents of each language, chosen by a hash of their id.
+    """Learn from about ``most_docs`` documents of each language, chosen by a hash of their id.
 
     Rows without a language or without letters teach nothing.  With no rows
     left the model knows no language; with one, it always answers that one.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    chosen = (
-        known.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"))
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most_docs).select("id", "lang")
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(doc_id).alias("id"), F.col(lang).alias("lang")
     )
+    counts = stored(known.groupBy("lang").count(), "language-counts")
+    chosen = known.join(counts, "lang").where(F.pmod(F.xxhash64("id"), F.col("count")) < most_docs).select("id", "lang")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(stored(chosen, "language-sample"), "id")
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
