@@ -28,6 +28,8 @@ NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"]
 MISSING_TEXT = "nan"
 
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_WHOLE = r"^\s*([+-]?\d{1,38})(?:\.0*)?\s*$"
+_EXPONENT = r"^\s*[+-]?(\.\d+|(\d+\.?\d*|\.\d+)[eE][+-]?\d+)\s*$"
 _TIMESTAMP = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
 
 _LONG_MIN = -(2**63)
@@ -46,10 +48,13 @@ def null_if_token(raw: str | Column) -> Column:
 
 def strict_int(raw: str | Column) -> tuple[Column, Column]:
     c = _col(raw)
-    looks_numeric = c.rlike(_NUMBER)
-    dec = F.when(looks_numeric, F.trim(c).try_cast("decimal(38,18)"))
-    whole = dec.isNotNull() & (dec == F.floor(dec)) & (dec >= F.lit(_LONG_MIN)) & (dec <= F.lit(_LONG_MAX))
-    value = F.when(whole, dec.cast("long"))
+    # Plain numbers are judged by their text, so that no digit of a fraction is lost.
+    plain = F.regexp_extract(c, _WHOLE, 1).try_cast("decimal(38,0)")
+    number = F.when(c.rlike(_EXPONENT), F.trim(c))
+    exact, near = number.try_cast("decimal(38,18)"), number.try_cast("double")
+    scaled = F.when((exact == F.floor(exact)) & (near == F.floor(near)), exact.cast("decimal(38,0)"))
+    whole = F.coalesce(plain, scaled)
+    value = F.when(whole.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX)), whole.cast("long"))
     ok = c.isNull() | value.isNotNull()
     return value, ok
 
@@ -63,8 +68,7 @@ def strict_float(raw: str | Column) -> tuple[Column, Column]:
 
 def strict_timestamp(raw: str | Column) -> tuple[Column, Column]:
     c = _col(raw)
-    t = F.trim(c)
-    value = F.when(t.rlike(_TIMESTAMP), t.try_cast("timestamp_ntz"))
+    value = F.when(c.rlike(_TIMESTAMP), c.try_cast("timestamp_ntz"))
     ok = c.isNull() | value.isNotNull()
     return value, ok
 

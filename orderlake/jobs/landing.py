@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.errors import JobError
 from orderlake.functions import strict
 from orderlake.operators import validation as V
 from orderlake.schemas import INVENTORY_CONTRACT, ORDER_FILE_COLUMNS, ORDERS_CONTRACT, PRODUCTS_CONTRACT
@@ -42,13 +43,21 @@ def discover_order_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prune_files_by_date_job(
     spark: SparkSession, tables_dir: str, start_date: str | dt.date | None = None, end_date: str | dt.date | None = None
 ) -> DataFrame:
-    """Whether each order file is kept by a date window, judged by its name."""
-    return X.prune_files_by_date(_landing(spark, tables_dir), start_date, end_date)
+    """Whether each order file is kept by a date window, judged by its name.
+
+    An error names the shops that keep no file.
+    """
+    landing = _landing(spark, tables_dir)
+    listing = X.prune_files_by_date(landing, start_date, end_date)
+    without = X.failing_shops(X.shops_without_files(landing, listing))
+    if without:
+        raise JobError("; ".join(error for _, error in without))
+    return listing
 
 
 def scan_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each shop's inventory rows as text; shops missing a dimension file are left out."""
-    rows = X.dimension_rows(_landing(spark, tables_dir), "inventory", daily_form=True)
+    """Each shop's inventory rows as text; an error names the shops that lack a dimension file."""
+    rows = X.dimension_rows(_landing(spark, tables_dir), "inventory", daily_form=True, on_missing="raise")
     cols = [c for c, _ in INVENTORY_CONTRACT]
     return rows.select("shop", "file_line", *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in cols])
 
@@ -129,7 +138,7 @@ def scan_day(landing: DataFrame, run_date: str | dt.date | None = None) -> DataF
     """
     day = run_date if run_date is not None else X.latest_daily_date(landing)
     fs = X.daily_files(landing, day)
-    cols = ["order_id", "order_date", "user_id", "order_status", "product_id", "qty", "unit_price"]
+    cols = ["order_id", "order_date", "user_id", "order_status", "product_id", "qty", "unit_price", "order_total", "channel"]
     return L.parse_lines(fs, columns=cols).drop("_source")
 
 

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from orderlake.plans import batch as B
 from orderlake.plans import daily as D
@@ -112,7 +113,7 @@ def write_table_job(spark: SparkSession, tables_dir: str, mode: str = "append")
     TS.write_table(lines, name, mode)
     try:
         TS.write_table(lines, name, mode)
-    except Exception:
+    except AnalysisException:  # the table exists
         if mode != "fail":
             raise
     return spark.table(name).select(*lines.columns)
@@ -149,7 +150,7 @@ def write_alerts_csv_job(spark: SparkSession, tables_dir: str, threshold: int =
     # exploding the (bounded) list of days held in a single broadcast row.
     per_day = alerts.withColumn("__k", F.lit(1)).join(F.broadcast(days.withColumn("__k", F.lit(1))), "__k")
     per_day = per_day.select(*alerts.columns, F.explode("dates").alias("date"))
-    S.write_csv_per_day(per_day, root, key="date")
+    S.write_csv_per_day(per_day, root, ["stock_on_hand", "product_id"])
     back = spark.read.option("header", True).option("escape", '"').csv(root)
     return back.groupBy(F.col("date").cast("string").alias("date")).agg(F.count(F.lit(1)).alias("alerts"))
 
@@ -172,7 +173,7 @@ def batch_etl_job(
 ) -> DataFrame:
     """Batch ETL of every shop's landing exports to one Parquet dataset; its rows."""
     out = work_dir(spark, "batch")
-    return B.batch_etl(spark, T_.landing_files(spark, tables_dir), out, start_date, end_date).rows
+    return B.warn_of_failures(B.batch_etl(spark, T_.landing_files(spark, tables_dir), out, start_date, end_date))
 
 
 def publish_tables_job(
@@ -182,7 +183,7 @@ def publish_tables_job(
     out = work_dir(spark, "publish")
     db = fresh_database(spark, out)
     landing = T_.landing_files(spark, tables_dir)
-    return B.batch_etl(spark, landing, out, start_date, end_date, output_format="table", database=db).rows
+    return B.warn_of_failures(B.batch_etl(spark, landing, out, start_date, end_date, "table", db))
 
 
 def write_window_extract_job(

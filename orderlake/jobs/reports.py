@@ -226,9 +226,3 @@ def check_many_to_one_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.check_many_to_one(T.products(spark, tables_dir), T.inventory(spark, tables_dir))
 
 
-def sql_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Import the tables as views and run the four reports from SQL text; rows per report."""
-    from orderlake.plans import sql_reports
-
-    sql_reports.import_tables(spark, *_olp(spark, tables_dir))
-    return sql_reports.report_sizes(spark)

@@ -1,138 +1,40 @@
-"""Dimension joins that stay fast when one key holds a large share of the rows.
+"""Joins of order lines to dimensions such as the catalogue and the stock snapshot.
 
-Order lines are joined to the product catalogue and the stock snapshot on
-``product_id``.  One product can hold a large share of all lines, so a plain
-shuffle join would send that share to one task.  ``dimension_join`` picks a
-plan by what it can prove about the sizes:
-
-1. If the dimension has at most ``orderlake.broadcast.maxRows`` rows (proven by
-   counting a limit of it, which stops early) it is broadcast and the fact side
-   is not shuffled at all.
-2. Otherwise the fact side's hot keys are found with one aggregate over the key
-   column (partial aggregation keeps it cheap), at most
-   ``orderlake.skew.maxHotKeys`` keys with at least
-   ``orderlake.skew.hotKeyMinRows`` rows each.  Lines of hot keys join the
-   matching dimension slice by broadcast when that slice is proven small, else
-   through a salted shuffle that spreads each hot key over
-   ``orderlake.skew.saltBuckets`` tasks.  All other lines take a normal
-   shuffle join.  The two parts are unioned, so no row is dropped or repeated.
-
-Join keys can match null to null (``null_safe=True``), as a dataframe merge
-does, or follow SQL equality where null never matches.
+The plans are Spark's to choose: a side that is small by its measured size is
+broadcast, and adaptive execution splits the partitions of a product that holds
+a large share of the lines.  Join keys can match null to null
+(``null_safe=True``), as a dataframe merge does, or follow SQL equality where
+null never matches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from orderlake.session import (
-    BROADCAST_MAX_ROWS_KEY,
-    HOT_KEY_MAX_KEYS_KEY,
-    HOT_KEY_MIN_ROWS_KEY,
-    SALT_BUCKETS_KEY,
-    setting,
-)
-
-_DIM = "__dim_"
-_SALT = "__salt"
-
+from functools import reduce
+from operator import and_
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` provably has at most ``max_rows`` rows.
+from pyspark.sql import DataFrame
 
-    ``limit(max_rows + 1).count()`` stops reading once the bound is passed.
-    """
-    if max_rows <= 0:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], null_safe: bool) -> Column:
-    cond = None
-    for lk, rk in pairs:
-        c = left[lk].eqNullSafe(right[rk]) if null_safe else left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    return cond
+from orderlake.operators.dedupe import keep_first
 
-
-def _hot_keys(fact: DataFrame, keys: list[str], min_rows: int, max_keys: int) -> DataFrame | None:
-    """Keys of ``fact`` with at least ``min_rows`` rows, as a small local frame.
-
-    At most ``max_keys`` keys are kept (the largest), so collecting them is
-    safe; they are turned back into a frame to split both join sides.
-    """
-    counts = fact.groupBy(*keys).count().where(F.col("count") >= min_rows)
-    rows = counts.orderBy(F.desc("count")).limit(max_keys).select(*keys).collect()
-    if not rows:
-        return None
-    schema = fact.select(*keys).schema
-    return fact.sparkSession.createDataFrame(rows, schema)
+_DIM = "__dim_"
 
 
 def dimension_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str | list[str],
-    how: str = "left",
-    null_safe: bool = True,
-    bound: DataFrame | None = None,
+    fact: DataFrame, dim: DataFrame, key: str | list[str], how: str = "left", null_safe: bool = True
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key`` (one column or several), ``left`` or ``inner``.
 
     Key columns of the result come from ``fact``; all other ``dim`` columns are
     appended.  Dimension keys may repeat: each fact row then pairs with every
-    matching dimension row.  ``bound`` is an optional frame with at least as
-    many rows as ``dim`` (such as the raw table a deduplicated or aggregated
-    ``dim`` comes from); its row count is checked instead, so the size proof
-    reads a limited scan rather than running ``dim``'s aggregation twice.
+    matching dimension row.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
     keys = [key] if isinstance(key, str) else list(key)
-    spark = fact.sparkSession
-    dim_k = dim
-    for k in keys:
-        dim_k = dim_k.withColumnRenamed(k, _DIM + k)
-    pairs = [(k, _DIM + k) for k in keys]
-    dim_cols = [c for c in dim_k.columns if not c.startswith(_DIM)]
-
-    def joined(f: DataFrame, d: DataFrame, hint_broadcast: bool) -> DataFrame:
-        d2 = F.broadcast(d) if hint_broadcast else d
-        out = f.join(d2, _match(f, d2, pairs, null_safe), how)
-        return out.select(*[f[c] for c in fact.columns], *[d2[c] for c in dim_cols])
-
-    max_rows = setting(spark, BROADCAST_MAX_ROWS_KEY)
-    if has_at_most(dim_k if bound is None else bound, max_rows):
-        return joined(fact, dim_k, True)
-
-    hot = _hot_keys(fact, keys, setting(spark, HOT_KEY_MIN_ROWS_KEY), setting(spark, HOT_KEY_MAX_KEYS_KEY))
-    if hot is None:
-        return joined(fact, dim_k, False)
-
-    hot_b = F.broadcast(hot)
-    fact_pairs = [(k, k) for k in keys]
-    hot_fact = fact.join(hot_b, _match(fact, hot_b, fact_pairs, True), "left_semi")
-    cold_fact = fact.join(hot_b, _match(fact, hot_b, fact_pairs, True), "left_anti")
-    dim_pairs = [(_DIM + k, k) for k in keys]
-    hot_dim = dim_k.join(hot_b, _match(dim_k, hot_b, dim_pairs, True), "left_semi")
-    cold_dim = dim_k.join(hot_b, _match(dim_k, hot_b, dim_pairs, True), "left_anti")
-    cold_part = joined(cold_fact, cold_dim, False)
-
-    if has_at_most(hot_dim, max_rows):
-        hot_part = joined(hot_fact, hot_dim, True)
-    else:
-        buckets = setting(spark, SALT_BUCKETS_KEY)
-        # A deterministic salt: a retried task rebuilds the same buckets.
-        salted_fact = hot_fact.withColumn(
-            _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
-        )
-        salted_dim = hot_dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<long>")))
-        cond = _match(salted_fact, salted_dim, pairs, null_safe) & (salted_fact[_SALT] == salted_dim[_SALT])
-        hot_part = salted_fact.join(salted_dim, cond, how).select(
-            *[salted_fact[c] for c in fact.columns], *[salted_dim[c] for c in dim_cols]
-        )
-    return cold_part.unionByName(hot_part)
+    renamed = dim.withColumnsRenamed({k: _DIM + k for k in keys})
+    pairs = [(fact[k], renamed[_DIM + k]) for k in keys]
+    match = reduce(and_, (a.eqNullSafe(b) if null_safe else a == b for a, b in pairs))
+    return fact.join(renamed, match, how).drop(*(_DIM + k for k in keys))
 
 
 def lookup_first(
@@ -147,9 +49,6 @@ def lookup_first(
 
     A many-to-one lookup: every fact row is kept exactly once.
     """
-    from orderlake.operators.dedupe import keep_first
-
     keys = [key] if isinstance(key, str) else list(key)
     first = keep_first(dim.select(*keys, order_by, *columns), keys, order_by).select(*keys, *columns)
-    # The raw dimension has at least as many rows as its first rows.
-    return dimension_join(fact, first, keys, "left", null_safe, bound=dim.select(*keys))
+    return dimension_join(fact, first, keys, "left", null_safe)

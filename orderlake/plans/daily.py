@@ -67,7 +67,7 @@ def _weighted(per: DataFrame, products: DataFrame, inventory: DataFrame) -> Data
     """
     stock_rows = inventory.groupBy("product_id").agg(F.count(F.lit(1)).alias("stock_rows"))
     out = dimension_join(per, products.select("product_id", "category"), "product_id", "left", True)
-    out = dimension_join(out, stock_rows, "product_id", "left", True, bound=inventory.select("product_id"))
+    out = dimension_join(out, stock_rows, "product_id", "left", True)
     weight = F.coalesce(F.col("stock_rows"), F.lit(1))
     return out.select(
         "run_date",
@@ -128,10 +128,9 @@ def join_fanout(order_lines: DataFrame, products: DataFrame, inventory: DataFram
     product_rows = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_rows"))
     stock_rows = inventory.groupBy("product_id").agg(F.count(F.lit(1)).alias("stock_rows"))
     per_product = dimension_join(
-        _day_product_totals(order_lines), product_rows, "product_id", "left", True, bound=products.select("product_id")
+        _day_product_totals(order_lines), product_rows, "product_id", "left", True
     )
-    per_product = dimension_join(per_product, stock_rows, "product_id", "left", True,
-                                 bound=inventory.select("product_id"))
+    per_product = dimension_join(per_product, stock_rows, "product_id", "left", True)
     mult = F.coalesce(F.col("product_rows"), F.lit(1)) * F.coalesce(F.col("stock_rows"), F.lit(1))
     return per_product.groupBy("run_date").agg(
         F.sum("lines").cast("long").alias("completed_lines"),

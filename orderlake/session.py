@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and tunables.
+"""Session-level helpers: the shared work folder.
 
 Jobs that write intermediate or published data need a folder every executor
 can reach.  The cluster names one in ``spark.checkpoint.dir``; this module
@@ -8,7 +8,6 @@ share one machine, does it fall back to a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,29 +15,6 @@ from pyspark.sql import SparkSession
 
 from orderlake.errors import JobError
 
-# Tunables, read from the session's configuration with these defaults.
-BROADCAST_MAX_ROWS_KEY = "orderlake.broadcast.maxRows"
-HOT_KEY_MIN_ROWS_KEY = "orderlake.skew.hotKeyMinRows"
-HOT_KEY_MAX_KEYS_KEY = "orderlake.skew.maxHotKeys"
-SALT_BUCKETS_KEY = "orderlake.skew.saltBuckets"
-
-DEFAULTS = {
-    BROADCAST_MAX_ROWS_KEY: 1_000_000,
-    HOT_KEY_MIN_ROWS_KEY: 5_000_000,
-    HOT_KEY_MAX_KEYS_KEY: 64,
-    SALT_BUCKETS_KEY: 32,
-}
-
-
-def setting(spark: SparkSession, key: str) -> int:
-    """An integer tunable from the session conf, else its default."""
-    value = spark.conf.get(key, None)
-    return int(value) if value not in (None, "") else int(DEFAULTS[key])
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -62,10 +38,6 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared root for one run of one job."""
+    """The path of a new folder under the shared root for one run of one job; writers create it."""
     root = shared_root(spark).rstrip("/")
-    path = f"{root}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
-    local = _strip_scheme(path)
-    if "://" not in local:
-        os.makedirs(local, exist_ok=True)
-    return path
+    return f"{root}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -18,9 +18,10 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
-def _partition_path(root: str, values: dict[str, object]) -> str:
-    parts = "/".join(f"{k}={v.isoformat() if hasattr(v, 'isoformat') else v}" for k, v in values.items())
-    return f"{root.rstrip('/')}/{parts}"
+def _partition_path(spark: SparkSession, root: str, values: dict[str, object]) -> str:
+    """The partition's folder, named and escaped as Spark's writers do."""
+    named = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    return "/".join([root.rstrip("/"), *(named(k, str(v)) for k, v in values.items())])
 
 
 def replace_partition(df: DataFrame, root: str, values: dict[str, object], fmt: str = "parquet") -> None:
@@ -30,7 +31,7 @@ def replace_partition(df: DataFrame, root: str, values: dict[str, object], fmt:
     Overwriting the partition path clears it when ``df`` is empty, where a
     dynamic overwrite would leave the old rows in place.
     """
-    df.write.mode("overwrite").format(fmt).save(_partition_path(root, values))
+    df.write.mode("overwrite").format(fmt).save(_partition_path(df.sparkSession, root, values))
 
 
 def replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
@@ -102,14 +103,19 @@ def write_json_records(df: DataFrame, root: str, key: str = "date", by: list[str
     )
 
 
-def write_csv_per_day(df: DataFrame, root: str, key: str = "date", by: list[str] | None = None) -> None:
+def write_csv_per_day(
+    df: DataFrame, root: str, order: list[str], key: str = "date", by: list[str] | None = None, drop: list[str] | None = None
+) -> None:
     """A CSV file with a header line per ``key`` value (and ``by`` columns) as folders.
 
-    Folders present in ``df`` are replaced; others are left alone.
+    Lines are in the order of the columns ``order``; columns in ``drop`` only
+    serve that.  Folders present in ``df`` are replaced; others are left alone.
     """
     folders = [key, *(by or [])]
     (
         df.hint("rebalance", *folders)
+        .sortWithinPartitions(*folders, *order)
+        .drop(*(drop or []))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)

@@ -74,7 +74,7 @@ def shops_without_files(landing: DataFrame, kept: DataFrame) -> DataFrame:
     shops = L.files(landing).select("shop").distinct()
     have = kept.where("kept").select("shop").distinct()
     return shops.join(have, "shop", "left_anti").select(
-        "shop", F.concat(F.lit("no order files found for the requested range in "), F.col("shop")).alias("error")
+        "shop", F.concat(F.lit("shop "), F.col("shop"), F.lit(" has no order file in this date window")).alias("error")
     )
 
 
@@ -106,7 +106,7 @@ def dimension_check(landing: DataFrame, daily_form: bool = True) -> DataFrame:
     missing = F.col("products_file").isNull() | F.col("inventory_file").isNull()
     return out.withColumn(
         "error",
-        F.when(missing, F.concat(F.lit("products.csv or inventory.csv not found in "), F.col("shop"))),
+        F.when(missing, F.concat(F.lit("shop "), F.col("shop"), F.lit(" lacks its products or inventory file"))),
     )
 
 

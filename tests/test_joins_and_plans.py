@@ -7,43 +7,19 @@ import pytest
 from compare import spark_rows
 from orderlake.jobs import reports as R
 from orderlake.operators.joins import dimension_join
-from orderlake.session import BROADCAST_MAX_ROWS_KEY, HOT_KEY_MIN_ROWS_KEY, SALT_BUCKETS_KEY
 from orderlake.sources import tables as T
 
 
-@pytest.fixture()
-def forced_shuffle(spark):
-    """Force the non-broadcast paths: no dimension is small, any key with 50 rows is hot."""
-    keys = [BROADCAST_MAX_ROWS_KEY, HOT_KEY_MIN_ROWS_KEY, SALT_BUCKETS_KEY]
-    old = {k: spark.conf.get(k, None) for k in keys}
-    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "0")
-    spark.conf.set(HOT_KEY_MIN_ROWS_KEY, "50")
-    spark.conf.set(SALT_BUCKETS_KEY, "4")
-    yield
-    for k, v in old.items():
-        if v is None:
-            spark.conf.unset(k)
-        else:
-            spark.conf.set(k, v)
-
-
 @pytest.mark.parametrize("how,null_safe", [("left", True), ("left", False), ("inner", False), ("inner", True)])
-def test_hot_key_paths_match_broadcast(spark, odd, how, null_safe, forced_shuffle):
+def test_shuffled_join_matches_broadcast(spark, odd, how, null_safe):
     lines = T.order_lines(spark, odd).select("order_id", "product_id", "qty")
     products = T.products(spark, odd).select("product_id", "category", "source_line")
-    split = spark_rows(dimension_join(lines, products, "product_id", how, null_safe))
-    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "100000000")
     plain = spark_rows(dimension_join(lines, products, "product_id", how, null_safe))
-    assert split == plain
-
-
-def test_reports_match_on_the_skew_path(spark, odd, forced_shuffle):
-    skewed = {n: spark_rows(f(spark, odd)) for n, f in
-              [("enrich", R.enrich_orders_job), ("summary", R.daily_summary_job), ("perf", R.product_performance_job)]}
-    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "100000000")
-    assert skewed["enrich"] == spark_rows(R.enrich_orders_job(spark, odd))
-    assert skewed["summary"] == spark_rows(R.daily_summary_job(spark, odd))
-    assert skewed["perf"] == spark_rows(R.product_performance_job(spark, odd))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert spark_rows(dimension_join(lines, products, "product_id", how, null_safe)) == plain
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def plan_of(df) -> str:

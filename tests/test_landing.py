@@ -126,8 +126,8 @@ def test_validation_report_counts_failures_and_names_missing_columns(spark):
         ("b", "orders.user_id"): (None, "missing"),
     }
     errors = {r.shop: r.error for r in V.shop_errors(report, "orders", ORDERS_CONTRACT).collect()}
-    assert errors == {"a": "Failed to coerce orders.order_date to date: 01/02/2024",
-                      "b": "[orders] missing columns: user_id"}
+    assert errors == {"a": "unreadable value in orders.order_date: 01/02/2024",
+                      "b": "orders lacks the columns user_id"}
 
 
 def test_contract_text_and_dimension_files(spark):

@@ -67,8 +67,8 @@ def test_batch_etl_fails_a_shop_on_bad_values_before_filtering(spark, scratch):
     files["s3/orders_20240101.csv"] = ORDERS_1
     result = B.batch_etl(spark, landing(spark, files), scratch, "2024-01-01", "2024-01-02")
     errors = {r.shop: r.error for r in result.errors.collect()}
-    assert errors["s2"] == "Failed to coerce orders.qty to int: abc"
-    assert "not found in s3" in errors["s3"]
+    assert errors["s2"] == "unreadable value in orders.qty: abc"
+    assert "shop s3 lacks" in errors["s3"]
     assert "s1" not in errors
     assert {r.shop for r in result.rows.collect()} == {"s1"}
 
