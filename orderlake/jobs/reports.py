@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.dedupe import keep_first
 from orderlake.operators.rows import filter_completed, filter_date_window, order_columns, with_order_total
-from orderlake.plans import audits, daily, enrich, reports
+from orderlake.plans import audits, daily, enrich, reports, sales
 from orderlake.sources import tables as T
 
 
@@ -226,3 +226,27 @@ def check_many_to_one_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.check_many_to_one(T.products(spark, tables_dir), T.inventory(spark, tables_dir))
 
 
+
+
+# ---- sales figures for planning
+
+
+def late_revenue_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Part of each day's completed revenue that arrived in a later day's file."""
+    return sales.late_revenue_share(T.order_lines(spark, tables_dir))
+
+
+def daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily completed revenue, orders, average order value, buyers and new buyers."""
+    return sales.daily_sales(T.order_lines(spark, tables_dir))
+
+
+def current_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line once, in its newest state."""
+    return sales.current_order_lines(T.order_lines(spark, tables_dir))
+
+
+def stock_cover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that each product's stock lasts at its recent rate of sale."""
+    lines, products, inventory = _olp(spark, tables_dir)
+    return sales.stock_cover(lines, inventory, products)

@@ -120,3 +120,12 @@ def test_date_tokens_from_file_names(spark):
 def test_stock_tiers(spark):
     got = one_col(spark, [10, 11, 50, 51, 100, 101, None, -3], "s long", stock_tier("s"))
     assert got == ["Critical", "Low", "Low", "Warning", "Warning", "Normal", "Normal", "Critical"]
+
+
+def test_fractions_and_padding_are_judged_on_the_text(spark):
+    texts = ["2", "2.0", "1e3", "1e-19", "2.0000000000000000001", "9223372036854775808", " 7 ", "-0", ".5", ".0"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    value, ok = strict("int", "t")
+    assert [r.v for r in frame.select(value.alias("v")).collect()] == [2, 2, 1000, None, None, None, 7, 0, None, 0]
+    dates = spark.createDataFrame([("2025-11-01",), (" 2025-11-01 ",)], "t string")
+    assert [r.ok for r in dates.select(strict("timestamp", "t")[1].alias("ok")).collect()] == [True, False]

@@ -122,3 +122,40 @@ def test_backfill_equals_day_by_day(spark, small, scratch):
     assert spark_rows(together) == spark_rows(one_by_one)
     days = {r.run_date for r in together.select("run_date").distinct().collect()}
     assert dt.date(2025, 11, 15) not in days
+
+
+@pytest.mark.parametrize("form", ["parquet", "table"])
+def test_a_failing_shop_keeps_its_earlier_output(spark, scratch, form):
+    db = f"k_{form}_{abs(hash(scratch)) % 10**8}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    run = lambda files: B.batch_etl(spark, landing(spark, files), f"{scratch}/o", "2024-01-01", "2024-01-02", form, db)
+    both = {**shop_files("s1"), **shop_files("s=2")}
+    before = spark_rows(run(both).rows)
+    bad = {**both, "s=2/orders_20240102.csv": ORDERS_2.replace(",1,79.99", ",abc,79.99")}
+    result = run(bad)
+    assert {r.shop: r.error for r in result.errors.collect()} == {"s=2": "unreadable value in orders.qty: abc"}
+    assert spark_rows(result.rows) == before
+    # A shop that passes without any completed line ends up empty.
+    cancelled = {k: v.replace("ompleted", "ancelled") if "s=2/orders" in k else v for k, v in both.items()}
+    assert {r.shop for r in run(cancelled).rows.collect()} == {"s1"}
+
+
+def test_a_shop_day_without_dimension_file_keeps_its_rows(spark, scratch):
+    P.daily_load(spark, landing(spark, shop_files("a=b")), scratch, "2024-01-01")
+    files = shop_files("a=b")
+    del files["a=b/products.csv"]
+    result = P.daily_load(spark, landing(spark, files), scratch, "2024-01-01")
+    assert [r.shop for r in result.failures.collect()] == ["a=b"]
+    assert result.rows.count() == 5
+    emptied = shop_files("a=b", **{"orders_20240101.csv": ORDERS_1.replace("ompleted", "ancelled")})
+    assert P.daily_load(spark, landing(spark, emptied), scratch, "2024-01-01").rows.count() == 0
+
+
+def test_alert_files_are_in_stock_order(spark, scratch):
+    stock = INVENTORY + "".join(f"2,W{n},{n * 37 % 100},2024-01-01\n" for n in range(1, 30))
+    P.daily_load(spark, landing(spark, shop_files(**{"inventory.csv": stock})), scratch, "2024-01-01")
+    for (text,) in spark.read.text(f"{scratch}/reports/alerts", wholetext=True).select("value").collect():
+        header, *lines = text.splitlines()
+        at = header.split(",").index("stock_on_hand")
+        found = [int(line.split(",")[at]) for line in lines]
+        assert found == sorted(found) and len(found) > 20

@@ -16,6 +16,7 @@ from orderlake.plans import audits as A
 from orderlake.plans import daily as D
 from orderlake.plans import enrich as E
 from orderlake.plans import reports as P
+from orderlake.plans import sales as S
 
 PAIRS = {
     "enrich_orders": (R.enrich_orders_job, E.ENRICHED_ORDERS_SQL),
@@ -55,6 +56,10 @@ PAIRS = {
     "check_many_to_one": (R.check_many_to_one_job, A.MANY_TO_ONE_SQL),
     "warehouse_stock_tiers": (R.warehouse_stock_tiers_job, P.WAREHOUSE_STOCK_TIERS_SQL),
     "monthly_category_revenue": (R.monthly_category_revenue_job, P.MONTHLY_CATEGORY_REVENUE_SQL),
+    "late_revenue_share": (R.late_revenue_share_job, S.LATE_REVENUE_SHARE_SQL),
+    "daily_sales": (R.daily_sales_job, S.DAILY_SALES_SQL),
+    "current_order_lines": (R.current_order_lines_job, S.CURRENT_ORDER_LINES_SQL),
+    "stock_cover": (R.stock_cover_job, S.STOCK_COVER_SQL),
     "write_parquet": (PJ.write_parquet_job, PJ.ORDER_LINES_SQL),
     "write_table": (PJ.write_table_job, PJ.ORDER_LINES_TWICE_SQL),
     "scan_parquet": (PJ.scan_parquet_job, PJ.ENRICHED_READ_BACK_SQL),
