@@ -18,7 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Leave out documents that the toxicity chain finds toxic."""
     labels = quality_and_toxicity_labels(spark, tables_dir)
     chain = toxicity.train_chain(docs, labels, ["low_quality", "toxic"])
-    return _without(docs, toxicity.toxicity(docs, chain).where(F.col("toxic") >= TOXIC_FROM))
+    return docs.where(toxicity.toxicity_of(F.col("text"), chain)["toxic"] < TOXIC_FROM)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,8 +27,10 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
     ``lang`` stays as it came.  Without any labelled document nothing can be
     told apart, and only texts without letters go.
     """
-    found = language.identified(docs, language.train_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
+    model = language.train_languages(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.language_of(F.col("text"), model)["lang_pred"] != language.UNKNOWN)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = simhash.near_duplicates(docs, shingle_words=3, radius=2)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,7 +66,3 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, tables_dir), name)
     return STAGES[-1][1](spark, docs, tables_dir)
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

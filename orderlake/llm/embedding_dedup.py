@@ -45,6 +45,7 @@ def near_duplicate_vectors(
     directly) and ``component_id``, the smallest id reachable over links.
     Vectors with a null label, or that are null, empty, zero or hold null or
     non-finite numbers, link with nothing; neither do vectors of unlike length.
+    A row without an id is linked with equal vectors only.
     """
     rows = vectors.select(
         F.col(vec_id).cast("long").alias("vec_id"), F.col(label).alias("label"), F.col(embedding).alias("embedding")
@@ -57,7 +58,7 @@ def near_duplicate_vectors(
         "distinct-vectors",
     )
     bits, tables = hash_tables(distinct.count(), threshold)
-    linked = stored(_compared(distinct, bits, tables, threshold), "vector-links")
+    linked = stored(_compared(distinct.where("node is not null"), bits, tables, threshold), "vector-links")
     merged = connected_components(linked.select(F.col("node").alias("u"), F.col("low").alias("v")))
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
     groups = stored(

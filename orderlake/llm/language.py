@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import stored, utf8
@@ -84,18 +84,18 @@ def train_languages(
     left the model knows no language; with one, it always answers that one.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(doc_id).alias("id"), F.col(lang).alias("lang")
+        F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")
     )
+    # One row per language, so the texts are filtered where they are read.
     counts = stored(known.groupBy("lang").count(), "language-counts")
-    chosen = known.join(counts, "lang").where(F.pmod(F.xxhash64("id"), F.col("count")) < most_docs).select("id", "lang")
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(stored(chosen, "language-sample"), "id")
+    chosen = known.join(counts, "lang").where(F.pmod(F.xxhash64("id"), F.col("count")) < most_docs)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [byte_features(raw) for raw in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["lang", "features"])
 
-    sample = stored(texts.select("lang", "text").mapInArrow(featured, "lang string, features array<double>"), "language-features")
+    sample = stored(chosen.select("lang", "text").mapInArrow(featured, "lang string, features array<double>"), "language-features")
     sample = sample.withColumn("features", array_to_vector("features")).persist()
     languages = sorted(row[0] for row in sample.select("lang").distinct().collect())
     families: dict[str, list[str]] = {}
@@ -114,20 +114,23 @@ def _duel(sample: DataFrame, ones: list[str], others: list[str]) -> tuple[np.nda
     return model.coefficients.toArray(), model.intercept
 
 
-def identified(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The language of each whole text: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1).
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """Language and score of a whole text, as a struct of ``lang_pred`` and ``score`` (0 to 1).
 
     Null texts and texts without letters are ``und`` with score 0.  Only the text
     is looked at.  The model has a fixed size per pair of languages.
     """
 
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), text).mapInArrow(predicted, f"doc_id {kind}, lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(texts: pa.Array) -> pa.Array:
+        found = [model.predict(t.as_py()) for t in texts]
+        columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+    return predicted(text)
+
+
+def identified(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """A row per document: ``doc_id`` and, by :func:`language_of`, ``lang_pred`` and ``score``."""
+    found = docs.select(F.col(doc_id).alias("doc_id"), language_of(F.col(text), model).alias("found"))
+    return found.select("doc_id", "found.*")

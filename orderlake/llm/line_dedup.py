@@ -33,7 +33,8 @@ def repeated_lines(
     largest id.  Returns ``doc_id``, ``n_lines``, ``n_dropped`` and ``keep``, a
     compressed bitmap with one bit per line (read by :func:`kept_text`).
     Documents that keep all lines have no row; null and empty texts are among
-    them.  Document ids must be unique and not null.
+    them.  Repeated rows count as several documents and keep or lose the same
+    lines; different texts need different ids.  Rows without an id keep all lines.
 
     The keys' hashes are range-partitioned with the document id behind them, so
     that a line found in very many documents is spread over many tasks.  Each
@@ -69,7 +70,7 @@ def repeated_lines(
     dropped = repeats.join(common, "hash").where("keeper is null or doc_id <> keeper")
     bitmap = F.pandas_udf(_bitmaps, "binary")
     return (
-        dropped.groupBy("doc_id", "n_lines").agg(F.flatten(F.collect_list("places")).alias("places"))
+        dropped.where("doc_id is not null").groupBy("doc_id", "n_lines").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
         .select("doc_id", "n_lines", F.size("places").alias("n_dropped"), bitmap("n_lines", "places").alias("keep"))
     )
 

@@ -140,11 +140,12 @@ def near_duplicates(
     and ``component_id``, the smallest document id reachable over links.
     Equal fingerprints are compared once, through their smallest document id.
     Null, empty and blank texts share fingerprint 0 and so one group.  An empty
-    table gives an empty result; other columns of ``docs`` are not read.
+    table gives an empty result; other columns of ``docs`` are not read.  Repeated
+    rows stay.  A row without an id joins the group of its own fingerprint only.
     """
     prints = stored(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    merged = connected_components(near_duplicate_links(distinct, radius))
+    merged = connected_components(near_duplicate_links(distinct.where("node is not null"), radius))
     groups = stored(
         distinct.join(merged, "node", "left")
         .select("fingerprint", F.coalesce("component", "node").alias("component_id")),

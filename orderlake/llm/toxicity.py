@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import stored
@@ -168,19 +168,25 @@ def _with_chance(model: LogisticRegressionModel | None, rows: DataFrame) -> Data
     return rows.withColumn("earlier", F.array_append("earlier", chance))
 
 
-def toxicity(docs: DataFrame, chain: ToxicityChain, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The probability of each category for each whole text: ``doc_id`` and a column per category.
+def toxicity_of(text: Column, chain: ToxicityChain) -> Column:
+    """The probability of each category for a whole text, as a struct with a field per category.
 
     Null and empty texts get what the models say of a text without any known stem.
     """
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = chain.reader()
-        for batch in batches:
-            found = np.array([read(t.as_py()) for t in batch.column(1)]).reshape(-1, len(chain.categories)).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found)], ["doc_id", *chain.categories])
+    readers = []  # filled in each Python worker, so that a task remembers its tokens
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), text).mapInArrow(
-        scored, f"doc_id {kind}" + "".join(f", `{c}` double" for c in chain.categories)
-    )
+    @F.arrow_udf(", ".join(f"`{c}` double" for c in chain.categories))
+    def scored(texts: pa.Array) -> pa.Array:
+        if not readers:
+            readers.append(chain.reader())
+        found = np.array([readers[0](t.as_py()) for t in texts]).reshape(-1, len(chain.categories)).T
+        return pa.StructArray.from_arrays([pa.array(f) for f in found], chain.categories)
+
+    return scored(text)
+
+
+def toxicity(docs: DataFrame, chain: ToxicityChain, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """A row per document: ``doc_id`` and, by :func:`toxicity_of`, a column per category."""
+    found = docs.select(F.col(doc_id).alias("doc_id"), toxicity_of(F.col(text), chain).alias("found"))
+    return found.select("doc_id", "found.*")

@@ -37,12 +37,12 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
     """One WARC record: a response with its payload, or a revisit with the response's HTTP head alone."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size
     block = http if refers_to is not None else http + payload
     head = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Date: {DATE}", "Content-Type: application/http; msgtype=response",
         f"WARC-Payload-Digest: sha1:{digest}", f"Content-Length: {len(block)}",
     ]
@@ -101,8 +101,8 @@ def write_archives(
 
     Payloads are the pages' text in UTF-8; null is empty.  Of records with equal
     payloads of at least ``min_bytes`` bytes, the one with the smallest page id
-    is a response and the others are revisits that refer to it.  Page ids must
-    be unique and not null.
+    is a response and the others are revisits that refer to it.  A page
+    without an id is always a response, and so are repeated rows of the first page.
 
     Records are grouped into independent Zstandard frames, and a seek table
     ends each bundle, so one record costs one ranged read and one frame.
@@ -209,7 +209,11 @@ def parsed(data: bytes) -> tuple:
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(dict(line.split(b": ", 1) for line in http.split(b"\r\n")[1:])[b"Content-Length"])
     revisit = fields["WARC-Type"] == "revisit"
-    number = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">"))
+
+    def number(name: str) -> int | None:
+        digits = fields[name].removeprefix("<urn:page:").removesuffix(">")
+        return int(digits) if digits else None
+
     return (
         number("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], None if revisit else payload, size,
         fields["WARC-Payload-Digest"].removeprefix("sha1:"), number("WARC-Refers-To") if revisit else None,

@@ -14,8 +14,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlake.llm import bpe, embedding_dedup, language, line_dedup, packing, quality, simhash, toxicity, url_filter, warc
 from orderlake.llm.queries import URL_RULES, tokenizer_file
 
@@ -160,6 +162,31 @@ def test_archives_round_trip(spark, scratch):
     assert warc.write_archives(frame.limit(0), scratch).count() == 0
 
 
+def test_rows_without_id_and_repeated_rows(spark, scratch):
+    line = "a line that stands in all of these texts"
+    rows = [(1, f"{line}\none"), (1, f"{line}\none"), (2, f"{line}\ntwo"), (None, f"{line}\nthree"), (None, "alone"), (None, None)]
+    docs = spark.createDataFrame([(*row, "en", "s", 1) for row in rows], "doc_id long, text string, lang string, source string, score int")
+    cut = line_dedup.without_repeated_lines(docs, line_dedup.repeated_lines(docs))
+    assert sorted(str(r.text) for r in cut.collect()) == sorted(["one", "one", rows[2][1], rows[3][1], "alone", "None"])
+    assert sorted(r.component_id or 0 for r in simhash.near_duplicates(docs).collect()) == [0, 0, 0, 1, 1, 2]
+    assert sum(r.length for r in packing.packed(docs, tokenizer_file()).where("doc_id = 1").collect()) % 2 == 0
+    assert {r.lang_pred for r in language.identified(docs, language.train_languages(docs)).collect()} == {"en", "und"}
+    vectors = spark.createDataFrame([(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (None, [0.9999, 0.001], 1)], "vec_id long, embedding array<float>, label int")
+    found = embedding_dedup.near_duplicate_vectors(vectors).collect()
+    assert sorted((r.n_links, r.component_id or 0) for r in found) == [(0, 0), (2, 1), (2, 1), (2, 1)]
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("http://x").alias("url"), F.col("text").alias("html"))
+    archived = warc.read_archives(warc.write_archives(pages, scratch), scratch).collect()
+    assert sorted((r.page_id or 0, r.record_type) for r in archived) == sorted((i or 0, "response") for i, _ in rows)
+
+
+def test_pipeline_keeps_clean_documents_without_any_label(spark, small):
+    rows = [(1, prose(1, 60), None, "a", 1), (2, prose(2, 60), None, None, 1), (3, None, None, "a", None), (4, "12 !", "", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, small)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+    assert corpus_pipeline.drop_toxic(spark, docs, small).columns == docs.columns
+
+
 def test_quality_figures(docs):
     for row in quality.quality_checked(docs).collect():
         text, found = TEXTS[row.doc_id] or "", words(TEXTS[row.doc_id])
