@@ -165,6 +165,31 @@ def scan_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
+# ---- many branch shops
+
+
+def shop_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every day of every branch shop; the JSON summaries written, one per shop and day.
+
+    Shops without a catalogue or stock file, and days that fail to load, are
+    named in a warning and have no summary.
+    """
+    root = work_dir(spark, "branch-days")
+    P.warn_of_failures(P.backfill(spark, T_.shop_exports(spark, tables_dir), root))
+    schema = T.StructType([T.StructField("shop", T.StringType()), *SUMMARY_SCHEMA.fields])
+    return S.read_json_store(spark, f"{root}/reports/summary", schema)
+
+
+def run_all_shops_job(
+    spark: SparkSession, tables_dir: str, start_date: str | None = None, end_date: str | None = None
+) -> DataFrame:
+    """Run the batch ETL on every branch shop; what each published or why it failed."""
+    exports = T_.shop_exports(spark, tables_dir)
+    result = B.batch_etl(spark, exports, work_dir(spark, "branch-batch"), start_date, end_date)
+    B.warn_of_failures(result)
+    return B.shop_outcomes(result, exports)
+
+
 # ---- batch ETL
 
 

@@ -250,3 +250,8 @@ def stock_cover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days that each product's stock lasts at its recent rate of sale."""
     lines, products, inventory = _olp(spark, tables_dir)
     return sales.stock_cover(lines, inventory, products)
+
+
+def bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products most often bought in the same order, per product."""
+    return sales.bought_together(T.order_lines(spark, tables_dir))

@@ -15,7 +15,7 @@ row per day and product instead of one row per fanned-out line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import exact_money, file_date, is_completed, order_total
@@ -123,29 +123,33 @@ def daily_summary(order_lines: DataFrame, products: DataFrame, inventory: DataFr
     return summarise_categories(by_cat, ["run_date"])
 
 
+def with_copies(counts: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Add ``copies``: the day-table rows that one completed line of the row's product becomes."""
+    for table, name in ((products, "product_rows"), (inventory, "stock_rows")):
+        held = table.groupBy("product_id").agg(F.count(F.lit(1)).alias(name))
+        counts = dimension_join(counts, held, "product_id", "left", True)
+    copies = F.coalesce("product_rows", F.lit(1)) * F.coalesce("stock_rows", F.lit(1))
+    return counts.withColumn("copies", copies).drop("product_rows", "stock_rows")
+
+
 def join_fanout(order_lines: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per file date: completed lines and the day-table rows they become."""
-    product_rows = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_rows"))
-    stock_rows = inventory.groupBy("product_id").agg(F.count(F.lit(1)).alias("stock_rows"))
-    per_product = dimension_join(
-        _day_product_totals(order_lines), product_rows, "product_id", "left", True
-    )
-    per_product = dimension_join(per_product, stock_rows, "product_id", "left", True)
-    mult = F.coalesce(F.col("product_rows"), F.lit(1)) * F.coalesce(F.col("stock_rows"), F.lit(1))
-    return per_product.groupBy("run_date").agg(
+    return with_copies(_day_product_totals(order_lines), products, inventory).groupBy("run_date").agg(
         F.sum("lines").cast("long").alias("completed_lines"),
-        (F.sum(F.col("lines") * mult)).cast("long").alias("stored_rows"),
+        F.sum(F.col("lines") * F.col("copies")).cast("long").alias("stored_rows"),
     )
 
 
-def _calendar(days: DataFrame, column: str = "run_date") -> DataFrame:
-    """Every day from the earliest to the latest value of ``column``.
+def _with_gaps(per_day: DataFrame) -> DataFrame:
+    """``per_day`` (a row per ``run_date``) with a row of zeros for each day missing between two others.
 
-    The span is aggregated to one row and expanded with ``sequence``; its size
-    is the number of days, not of lines.
+    The window runs over one row per day, whatever the number of lines.
     """
-    span = days.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).where(F.col("lo").isNotNull())
-    return span.select(F.explode(F.sequence("lo", "hi")).alias(column))
+    figures = [c for c in per_day.columns if c != "run_date"]
+    spans = per_day.withColumn("following", F.lead("run_date").over(Window.orderBy("run_date")))
+    days = spans.withColumn("day", F.explode(F.sequence("run_date", F.coalesce(F.date_sub("following", 1), "run_date"))))
+    own = F.col("day") == F.col("run_date")
+    return days.select(F.col("day").alias("run_date"), *(F.when(own, F.col(c)).otherwise(0).cast("long").alias(c) for c in figures))
 
 
 def _file_counts(order_lines: DataFrame) -> DataFrame:
@@ -159,31 +163,26 @@ def _file_counts(order_lines: DataFrame) -> DataFrame:
 
 def load_metrics(order_lines: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per calendar day between the first and last file date: lines, completed
-    lines, stored day-table rows and whether the day has orders."""
-    file_lines = _file_counts(order_lines).select("run_date", F.col("lines").alias("file_lines"))
-    stored = join_fanout(order_lines, products, inventory)
-    cal = _calendar(file_lines)
-    out = cal.join(file_lines, "run_date", "left").join(stored, "run_date", "left")
-    return out.select(
-        "run_date",
-        F.coalesce("file_lines", F.lit(0)).cast("long").alias("file_lines"),
-        F.coalesce("completed_lines", F.lit(0)).cast("long").alias("completed_lines"),
-        F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
-        (F.coalesce("stored_rows", F.lit(0)) > 0).alias("has_orders"),
+    lines, stored day-table rows and whether the day has orders.
+
+    The lines are read once and counted per file and product.
+    """
+    counts = order_lines.groupBy("source_file", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(is_completed("order_status")).alias("completed")
+    )
+    dated = with_run_date(counts).where(F.col("run_date").isNotNull())
+    per_day = with_copies(dated, products, inventory).groupBy("run_date").agg(
+        F.sum("lines").alias("file_lines"),
+        F.sum("completed").alias("completed_lines"),
+        F.sum(F.col("completed") * F.col("copies")).alias("stored_rows"),
     )
+    return _with_gaps(per_day).withColumn("has_orders", F.col("stored_rows") > 0)
 
 
 def skip_empty_days(order_lines: DataFrame) -> DataFrame:
     """Days between the first and last file date with no completed line, and why."""
-    per_day = _file_counts(order_lines)
-    cal = _calendar(per_day)
-    out = cal.join(per_day, "run_date", "left")
-    return out.where(F.coalesce("completed", F.lit(0)) == 0).select(
-        "run_date",
-        F.when(F.coalesce("lines", F.lit(0)) == 0, F.lit("no file")).otherwise(F.lit("no completed orders")).alias(
-            "reason"
-        ),
-    )
+    reason = F.when(F.col("lines") == 0, "no file").otherwise("no completed orders")
+    return _with_gaps(_file_counts(order_lines)).where("completed = 0").select("run_date", reason.alias("reason"))
 
 
 def run_digest(

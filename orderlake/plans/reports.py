@@ -73,18 +73,34 @@ def category_rank_by_day(orders: DataFrame, products: DataFrame) -> DataFrame:
 def daily_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Top category or categories per day, their revenue and the day's total.
 
-    The day's total has no product join, so unknown products count in it.
+    Unknown products count in the day's total, and a product listed twice counts
+    once in it.  Lines without a date have no total.  The lines are read once:
+    each product's amount of a day goes to its categories and to the whole day.
     Sorted by day (nulls first), then category.
     """
-    ranked = category_rank_by_day(orders, products).where(F.col("rnk") == 1)
-    totals = revenue_by_day(orders).withColumnRenamed("total", "total_daily_revenue")
-    out = ranked.join(totals, ranked["order_day"] == totals["order_day"], "left").select(
-        ranked["order_day"],
-        ranked["category"].alias("top_category"),
-        ranked["revenue"].alias("top_category_revenue"),
-        totals["total_daily_revenue"],
+    per_product = _completed_amounts(orders).groupBy("order_day", "product_id").agg(F.sum("amount").alias("amount"))
+    entry = F.struct(F.lit(True).alias("in_catalogue"), F.col("category"))
+    listed = products.groupBy("product_id").agg(F.collect_list(entry).alias("groups"))
+    whole_day = F.array(F.struct(F.lit(False).alias("in_catalogue"), F.lit(None).cast("string").alias("category")))
+    sums = (
+        dimension_join(per_product, listed, "product_id", "left", False)
+        .select("order_day", "amount", F.explode(F.coalesce(F.concat("groups", whole_day), whole_day)).alias("group"))
+        .groupBy("order_day", "group.in_catalogue", "group.category")
+        .agg(F.sum("amount").cast(MONEY_SUM_TYPE).cast("double").alias("revenue"))
+    )
+    total = F.max(F.when(~F.col("in_catalogue"), F.col("revenue"))).over(Window.partitionBy("order_day"))
+    place = F.rank().over(Window.partitionBy("order_day", "in_catalogue").orderBy(F.desc_nulls_last("revenue")))
+    return (
+        sums.withColumn("total", total).withColumn("place", place)
+        .where(F.col("in_catalogue") & (F.col("place") == 1))
+        .select(
+            "order_day",
+            F.col("category").alias("top_category"),
+            F.col("revenue").alias("top_category_revenue"),
+            F.when(F.col("order_day").isNotNull(), F.col("total")).alias("total_daily_revenue"),
+        )
+        .orderBy(F.asc_nulls_first("order_day"), F.asc_nulls_first("top_category"))
     )
-    return out.orderBy(F.asc_nulls_first("order_day"), F.asc_nulls_first("top_category"))
 
 
 def top_category_per_day(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Sales figures for planning: daily sales, late revenue, current lines and stock cover."""
+"""Sales figures for planning: daily sales, late revenue, current lines, stock cover and products bought together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import file_date, is_completed
@@ -134,3 +134,43 @@ SELECT product_id, product_name, category, CAST(stock_on_hand AS BIGINT) AS stoc
   CASE WHEN units_sold > 0 THEN CAST(stock_on_hand AS DOUBLE) * 28 / CAST(units_sold AS DOUBLE) END AS days_of_cover
 FROM h FULL JOIN s USING (product_id) LEFT JOIN (SELECT product_id, product_name, category FROM n WHERE place = 1) USING (product_id)
 """
+
+
+def bought_together(order_lines: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` other products that most completed orders hold with it.
+
+    An order holds a product once, however often it is listed.  Each pair within
+    an order is counted once and then given to both products, and only the first
+    ``k`` partners of a product are passed on to the ranking.
+    """
+    held = (
+        order_lines.where(is_completed("order_status")).select("order_id", "product_id").dropna().distinct()
+    )
+    partner = held.select("order_id", F.col("product_id").alias("other_product_id"))
+    pairs = (
+        held.join(partner, "order_id").where("product_id < other_product_id")
+        .groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders"))
+    )
+    a, b = F.col("product_id"), F.col("other_product_id")
+    both_ways = F.array(
+        F.struct(a.alias("product_id"), b.alias("other_product_id"), "orders"),
+        F.struct(b.alias("product_id"), a.alias("other_product_id"), "orders"),
+    )
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("orders"), "other_product_id"))
+    best = pairs.select(F.inline(both_ways)).withColumn("rank", place).where(F.col("rank") <= k)
+    sizes = held.groupBy("product_id").agg(F.count("*").alias("held_by"))
+    return best.join(sizes, "product_id").select(
+        "product_id", F.col("rank").cast("long").alias("rank"), "other_product_id", "orders",
+        (F.col("orders") / F.col("held_by")).alias("share"),
+    )
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, product_id FROM order_lines
+  WHERE lower(order_status) = 'completed' AND order_id IS NOT NULL AND product_id IS NOT NULL),
+p AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders
+  FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY orders DESC, other_product_id) AS rank FROM p)
+SELECT product_id, rank, other_product_id, orders, orders / (SELECT count(*) FROM h WHERE h.product_id = r.product_id) AS share
+FROM r WHERE rank <= 5
+"""

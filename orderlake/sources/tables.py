@@ -1,8 +1,8 @@
 """Readers for the stored shop tables.
 
 A tables folder holds one Parquet dataset per table: ``products``,
-``inventory``, ``order_lines`` (order lines as loaded) and ``landing_files``
-(raw CSV exports, one row per file).  Reads are lazy; Catalyst prunes columns
+``inventory``, ``order_lines`` (order lines as loaded), ``landing_files`` (raw
+CSV exports, one row per file) and ``shop_exports`` (those of many branch shops).  Reads are lazy; Catalyst prunes columns
 and pushes filters into the scans.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("products", "inventory", "order_lines", "landing_files")
+TABLES = ("products", "inventory", "order_lines", "landing_files", "shop_exports")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -35,3 +35,7 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_files")
+
+
+def shop_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "shop_exports")

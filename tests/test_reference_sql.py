@@ -60,6 +60,7 @@ PAIRS = {
     "daily_sales": (R.daily_sales_job, S.DAILY_SALES_SQL),
     "current_order_lines": (R.current_order_lines_job, S.CURRENT_ORDER_LINES_SQL),
     "stock_cover": (R.stock_cover_job, S.STOCK_COVER_SQL),
+    "bought_together": (R.bought_together_job, S.BOUGHT_TOGETHER_SQL),
     "write_parquet": (PJ.write_parquet_job, PJ.ORDER_LINES_SQL),
     "write_table": (PJ.write_table_job, PJ.ORDER_LINES_TWICE_SQL),
     "scan_parquet": (PJ.scan_parquet_job, PJ.ENRICHED_READ_BACK_SQL),
