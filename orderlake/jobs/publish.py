@@ -171,11 +171,12 @@ def scan_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shop_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every day of every branch shop; the JSON summaries written, one per shop and day.
 
-    Shops without a catalogue or stock file, and days that fail to load, are
-    named in a warning and have no summary.
+    Days that fail to load, such as all days of a shop without a catalogue or
+    stock file, have no summary.  They are listed in a table beside the
+    summaries, which a warning names.
     """
     root = work_dir(spark, "branch-days")
-    P.warn_of_failures(P.backfill(spark, T_.shop_exports(spark, tables_dir), root))
+    P.report_failures(P.backfill(spark, T_.shop_exports(spark, tables_dir), root), f"{root}/reports/failures")
     schema = T.StructType([T.StructField("shop", T.StringType()), *SUMMARY_SCHEMA.fields])
     return S.read_json_store(spark, f"{root}/reports/summary", schema)
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections import defaultdict
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -86,3 +88,18 @@ def test_every_shop_tells_what_it_published_or_why_not(spark, small, shops):
         else:
             assert r.reason == "bad value"
     assert any(r.published for r in got.values())
+
+
+def test_every_failure_is_listed(spark, scratch):
+    """One shop is complete; 25 lack their catalogue and stock files.  All exports are made up."""
+    orders = "order_id,order_date,user_id,order_status,product_id,qty,unit_price\n1,2025-11-01,1,completed,1,2,3.5\n"
+    bodies = {f"s{n:02}/orders_20251101.csv": orders for n in range(26)}
+    bodies["s00/products.csv"] = "product_id,product_name,category,price\n1,Cup,Kitchen,3.5\n"
+    bodies["s00/inventory.csv"] = "product_id,warehouse_id,stock_on_hand,last_restock_date\n1,W1,5,2025-10-01\n"
+    rows = [(name, body, datetime(2025, 11, 2)) for name, body in bodies.items()]
+    spark.createDataFrame(rows, "file_name string, body string, modified_at timestamp_ntz").write.parquet(f"{scratch}/shop_exports.parquet")
+    for job, count in ((PJ.shop_daily_summary_job, "25 failed loads"), (PJ.run_all_shops_job, "25 shops failed")):
+        with pytest.warns(UserWarning, match=count) as told:
+            job(spark, scratch)
+        path = re.search(rf"{count}.* all listed in (\S+);", "\n".join(str(w.message) for w in told))[1]
+        assert {r.shop for r in spark.read.parquet(path).collect()} == {f"s{n:02}" for n in range(1, 26)}
