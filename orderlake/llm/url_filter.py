@@ -13,8 +13,6 @@ ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.002
 #: Part of the URLs with a combination that must be labelled for blocking.
 MIN_CONFIDENCE = 0.9
-#: Host labels and path segments that a URL gives to mining; longer URLs still match by these.
-HOST_TOKENS, PATH_TOKENS = 4, 2
 #: Fewest tokens of a mined rule; a lone token such as a top-level domain says too little.
 MIN_TOKENS = 2
 
@@ -45,13 +43,13 @@ def listed_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Col
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """What rules are mined from: the last labels of the host and the first segments of the path.
+    """What rules are mined from: all labels of the host, from the last, and all segments of the path.
 
     Tokens carry their position, so ``com`` as a domain differs from a path ``com``.
     Digits are folded, which keeps numbered pages together.
     """
-    labels = F.slice(F.reverse(F.filter(F.split(host, r"\."), lambda x: x != "")), 1, HOST_TOKENS)
-    segments = F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, PATH_TOKENS)
+    labels = F.reverse(F.filter(F.split(host, r"\."), lambda x: x != ""))
+    segments = F.filter(F.split(path, "/"), lambda x: x != "")
     hosts = F.transform(labels, lambda x, i: F.concat(F.lit("host"), i, F.lit(":"), x))
     paths = F.transform(segments, lambda x, i: F.concat(F.lit("path"), i, F.lit(":"), F.regexp_replace(x, r"\d+", "0")))
     return F.array_distinct(F.concat(hosts, paths))
@@ -62,10 +60,11 @@ def mined_rules(
 ) -> DataFrame:
     """Token combinations that mark URLs for blocking, from ``tokens`` and ``verdict``.
 
-    FP-growth finds the frequent combinations.  Kept are those that lead to
-    blocking with enough confidence and have no shorter kept combination inside
-    them.  A URL gives a fixed number of tokens and support is relative, so the
-    number of rules is bounded whatever the number of URLs.
+    FP-growth leaves out the tokens below the minimum support, then finds the
+    frequent combinations.  Kept are those that lead to blocking with enough
+    confidence and have no shorter kept combination inside them.  Support is
+    relative, so their number does not grow with the number of URLs, but it can
+    double with each further frequent token that the same URLs hold.
 
     Returns ``rule`` (the sorted tokens), ``key`` (the token under which the
     rule is indexed: its rarest), ``confidence`` and ``support``.

@@ -212,6 +212,17 @@ def test_url_rules_and_what_they_teach(spark):
     assert url_filter.filtered_urls(frame.limit(0), URL_RULES).count() == 0
 
 
+def test_url_rules_are_mined_from_deep_paths_and_hosts(spark):
+    """Only the third path segment, or the fifth host label, tells blocked URLs from allowed ones."""
+    rules = [("block", "one.example/a/b/bad/"), ("allow", "one.example/a/b/good/"), ("block", "bad.w.x.y.example/"), ("allow", "good.w.x.y.example/")]
+    urls = [f"http://one.example/a/b/{kind}/{n}" for kind in ("bad", "good") for n in range(20)]
+    urls += [f"http://{kind}.w.x.y.example/{n}" for kind in ("bad", "good") for n in range(20)]
+    urls += ["http://two.example/a/b/bad/1", "http://two.example/a/b/good/1", "http://bad.w.x.z.example/1", "http://good.w.x.z.example/1"]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.filtered_urls(frame, rules).where("page_id >= 80").collect()}
+    assert [(got[n].rule, got[n].verdict) for n in range(80, 84)] == [(None, "block"), (None, "allow")] * 2
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = language.train_languages(docs.where("doc_id % 3 <> 0"))
