@@ -187,6 +187,14 @@ def test_pipeline_keeps_clean_documents_without_any_label(spark, small):
     assert corpus_pipeline.drop_toxic(spark, docs, small).columns == docs.columns
 
 
+def test_pipeline_keeps_one_row_of_each_group_of_copies(spark, small):
+    texts = [(5, prose(1, 60)), (5, prose(1, 60)), (7, prose(1, 60)), (None, prose(1, 60)), (None, prose(2, 60)), (None, prose(2, 60)), (5, prose(3, 60))]
+    docs = spark.createDataFrame([(*row, "s") for row in texts], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, small)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(5, prose(1, 60)), (0, prose(2, 60)), (5, prose(3, 60))])
+
+
 def test_quality_figures(docs):
     for row in quality.quality_checked(docs).collect():
         text, found = TEXTS[row.doc_id] or "", words(TEXTS[row.doc_id])
