@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,3 +102,18 @@ def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         if np.array_equal(low, before):
             break
     return low
+
+
+def slices_of_texts(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, pa.Array]]:
+    """Cut an Arrow column of texts into slices of about ``most_bytes`` bytes, each with its first row's number.
+
+    A longer text is a slice of its own.  Null texts become empty.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield start, texts.slice(start, stop - start)
+        start = stop

@@ -139,14 +139,23 @@ def kept_text(text: str, keep: bytes) -> str:
     return "\n".join(line for line, bit in zip(lines, bits) if bit)
 
 
-def without_repeated_lines(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the lines left out that ``bitmaps`` drop; columns and other texts stay as they are."""
+def without_repeated_lines(
+    docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text: str = "text", n_dropped: str | None = None
+) -> DataFrame:
+    """``docs`` with the lines left out that ``bitmaps`` drop; columns and other texts stay as they are.
+
+    With ``n_dropped``, a column of this name with the number of lines left out is added.
+    """
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, keeps: pd.Series) -> pd.Series:
         return pd.Series([None if k is None else kept_text(t, k) for t, k in zip(texts, keeps)], dtype=object)
 
-    marks = bitmaps.select(F.col("doc_id").alias("_doc"), F.col("keep").alias("_keep"))
-    joined = docs.join(marks, F.col(doc_id) == F.col("_doc"), "left")
-    shorter = cut(F.when(F.col("_keep").isNotNull(), F.col(text)), "_keep")
-    return joined.withColumn(text, F.coalesce(shorter, text)).select(*docs.columns)
+    # Both sides are structs, so no column of the documents can clash with the bitmaps'.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(bitmaps.select(F.struct("doc_id", "keep", "n_dropped").alias("mark")), F.col("row")[doc_id] == F.col("mark.doc_id"), "left")
+    shorter = cut(F.when(F.col("mark").isNotNull(), F.col("row")[text]), F.col("mark.keep"))
+    columns = [F.coalesce(shorter, F.col("row")[c]).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
+    if n_dropped:
+        columns.append(F.coalesce("mark.n_dropped", F.lit(0)).cast("long").alias(n_dropped))
+    return joined.select(*columns)

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, embedding_dedup, language, line_dedup, packing, quality, simhash, toxicity, url_filter, warc
+from orderlake.llm import (
+    alignment, bpe, embedding_dedup, language, line_dedup, packing, passage_quality, quality, resampling, simhash, toxicity, url_filter, warc,
+)
 from orderlake.llm.common import read_table
 
 #: URL rules: a verdict and a host (with all subdomains) with the start of a path.
@@ -18,9 +20,9 @@ URL_RULES = [
 TOXIC_FROM = 0.5
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file, that of the byte-level BPE by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,10 +42,8 @@ def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     marks = line_dedup.repeated_lines(docs)
     lines = F.octet_length("text") - F.octet_length(F.replace(F.col("text"), F.lit("\n"), F.lit(""))) + 1
     counted = docs.withColumn("n_lines", lines.cast("long"))
-    cut = line_dedup.without_repeated_lines(counted, marks)
-    return cut.join(marks.select("doc_id", "n_dropped"), "doc_id", "left").select(
-        "doc_id", "n_lines", F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
-    )
+    cut = line_dedup.without_repeated_lines(counted, marks, n_dropped="n_dropped")
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +104,26 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents by how much they look like the benchmark's texts."""
+    return resampling.resampled(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align byte-level and sentencepiece tokens on every document; a digest of the groups, and corpus-wide link counts."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = alignment.aligned_texts(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = passage_quality.train_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), passage_quality.quality_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
