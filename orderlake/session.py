@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import JobError
 
@@ -41,3 +41,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under the shared root for one run of one job; writers create it."""
     root = shared_root(spark).rstrip("/")
     return f"{root}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Its rows are computed once, a lost executor doesn't repeat the steps before
+    it, and Spark knows the exact size of what it joins.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

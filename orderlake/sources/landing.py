@@ -23,6 +23,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,16 @@ ORDERS_PATTERN = "orders*.csv"
 PRODUCTS_FILES = ("products.csv", "Products.csv")
 INVENTORY_FILES = ("inventory.csv", "Inventory.csv")
 
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
+@dataclass(frozen=True)
+class Dialect:
+    """How an export separates and quotes its fields; a quote inside a quoted field is doubled."""
+
+    separator: str = ","
+    quote: str = '"'
+
+
+COMMA = Dialect()
 
 
 # Glob of the dimension file names, in either accepted spelling.
@@ -48,16 +58,22 @@ def read_landing_dir(spark: SparkSession, root: str, names: str = "*") -> DataFr
 
     Files are read whole (``wholetext``), so a file's header and its lines stay
     together in one row; zero-byte files are listed with an empty body.
-    ``names`` is a glob on the base names to read.
+    ``names`` is a glob on the base names to read; without any such file the
+    frame is empty.  :func:`orderlake.sources.folders.parse_folder` reads files
+    that are too large for one task.
     """
-    raw = spark.read.format("text").option("wholetext", True).load(f"{root.rstrip('/')}/*/{names}")
-    path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
+    raw = spark.read.format("text").option("wholetext", True).option("pathGlobFilter", names).load(f"{root.rstrip('/')}/*")
     return raw.select(
-        rel.alias("file_name"), F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("modified_at")
+        F.concat_ws("/", path_part(2), path_part(1)).alias("file_name"), F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("modified_at")
     )
 
 
+def path_part(from_end: int) -> Column:
+    """A name in the path of the file that a row was read from; 1 is the base name, 2 its folder."""
+    name = F.element_at(F.split("_metadata.file_path", "/"), -from_end)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def glob_regex(pattern: str) -> str:
     """An anchored, case-sensitive regular expression for a file-name glob."""
     out = []
@@ -87,19 +103,24 @@ def matching(landing_files: DataFrame, pattern: str = ORDERS_PATTERN) -> DataFra
 
 
 def header_line(body: Column) -> Column:
-    return F.regexp_replace(F.substring_index(body, "\n", 1), "\r$", "")
+    """The text before the first line end of any kind."""
+    return F.substring_index(F.substring_index(body, "\n", 1), "\r", 1)
 
 
-def _parse_header(line: str) -> list[str]:
+def _parse_header(line: str, dialect: Dialect = COMMA) -> list[str]:
     if line == "":
         return []
-    return next(csv.reader(io.StringIO(line), delimiter=",", quotechar='"', doublequote=True))
+    return next(csv.reader(io.StringIO(line), delimiter=dialect.separator, quotechar=dialect.quote, doublequote=True))
 
 
-def header_names(landing_files: DataFrame) -> tuple[list[list[str]], int]:
+def header_names(landing_files: DataFrame, dialect: Dialect = COMMA) -> tuple[list[list[str]], int]:
     """The distinct headers among ``landing_files`` and the widest one's size."""
-    lines = [r[0] for r in landing_files.select(header_line(F.col("body")).alias("h")).distinct().collect()]
-    headers = [_parse_header(h) for h in lines]
+    return parsed_headers(landing_files.select(header_line(F.col("body"))), dialect)
+
+
+def parsed_headers(lines: DataFrame, dialect: Dialect = COMMA) -> tuple[list[list[str]], int]:
+    """The names in each distinct header line (the only column of ``lines``) and the widest one's size."""
+    headers = [_parse_header(row[0], dialect) for row in lines.distinct().collect()]
     width = max([len(h) for h in headers] + [1])
     return headers, width
 
@@ -111,9 +132,9 @@ def column_union(headers: list[list[str]], canonical: list[str] | None = None) -
     return first + sorted(names - set(first))
 
 
-def csv_fields(text: Column, width: int) -> Column:
+def csv_fields(text: Column, width: int, dialect: Dialect = COMMA) -> Column:
     schema = ", ".join(f"_c{i} STRING" for i in range(width))
-    parsed = F.from_csv(text, schema, _CSV_OPTIONS)
+    parsed = F.from_csv(text, schema, {"sep": dialect.separator, "quote": dialect.quote, "escape": dialect.quote, "mode": "PERMISSIVE"})
     return F.array(*[parsed[f"_c{i}"] for i in range(width)])
 
 
@@ -122,6 +143,7 @@ def parse_lines(
     columns: list[str] | None = None,
     canonical: list[str] | None = None,
     keep: list[str] | None = None,
+    dialect: Dialect = COMMA,
 ) -> DataFrame:
     """Parse every file of a (filtered) landing frame into aligned text rows.
 
@@ -129,26 +151,33 @@ def parse_lines(
     columns of the landing frame, then one text column per name in
     ``columns`` (default: the union of all headers, canonical names first).
     """
-    headers, width = header_names(landing_files)
+    headers, width = header_names(landing_files, dialect)
     if columns is None:
         columns = column_union(headers, canonical)
     keep = keep or []
-    header = csv_fields(header_line(F.col("body")), width)
-    with_lines = landing_files.select(
+    lines = landing_files.select(
         "shop",
         F.col("base").alias("_source"),
         *keep,
-        header.alias("__header"),
+        csv_fields(header_line(F.col("body")), width, dialect).alias("__header"),
         F.posexplode(F.split(F.col("body"), "\n")).alias("__pos", "__line"),
     )
+    return aligned_fields(lines.withColumn("file_line", F.col("__pos") + 1), columns, width, keep, dialect)
+
+
+def aligned_fields(
+    lines: DataFrame, columns: list[str], width: int, keep: list[str] | None = None, dialect: Dialect = COMMA
+) -> DataFrame:
+    """Text rows from numbered lines: the value under each name of ``columns`` in the line's own header.
+
+    ``lines`` has ``shop``, ``_source``, ``file_line``, the text ``__line``, its
+    file's header fields ``__header`` and the ``keep`` columns.  Headers and
+    empty lines give no row.
+    """
+    keep = keep or []
     line = F.regexp_replace(F.col("__line"), "\r$", "")
-    data = with_lines.where((F.col("__pos") > 0) & (line != "")).select(
-        "shop",
-        "_source",
-        (F.col("__pos") + 1).cast("long").alias("file_line"),
-        *keep,
-        "__header",
-        csv_fields(line, width).alias("__fields"),
+    data = lines.where((F.col("file_line") > 1) & (line != "")).select(
+        "shop", "_source", F.col("file_line").cast("long").alias("file_line"), *keep, "__header", csv_fields(line, width, dialect).alias("__fields")
     )
     raw = []
     for name in columns:
