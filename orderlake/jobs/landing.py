@@ -7,6 +7,7 @@ Each function takes ``(spark, tables_dir)`` and reads
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from orderlake.errors import JobError
 from orderlake.functions import strict
 from orderlake.operators import validation as V
 from orderlake.schemas import INVENTORY_CONTRACT, ORDER_FILE_COLUMNS, ORDERS_CONTRACT, PRODUCTS_CONTRACT
+from orderlake.session import stored
 from orderlake.sources import exports as X
 from orderlake.sources import landing as L
 from orderlake.sources import tables as T
@@ -24,10 +26,10 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.landing_files(spark, tables_dir)
 
 
-def parsed_orders(landing: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def parsed_orders(landing: DataFrame, files: DataFrame | None = None, dialect: L.Dialect = L.COMMA) -> DataFrame:
     """Text rows of every order file, aligned by column name."""
     fs = L.order_files(landing) if files is None else files
-    return L.parse_lines(fs, canonical=ORDER_FILE_COLUMNS)
+    return L.parse_lines(fs, canonical=ORDER_FILE_COLUMNS, dialect=dialect)
 
 
 def parse_order_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,24 +42,39 @@ def discover_order_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.discover_order_files(_landing(spark, tables_dir))
 
 
+def tell_failures(failing: DataFrame, shops: DataFrame) -> None:
+    """Warn of the shops whose jobs fail (``shop``, ``error``); raise if every one of ``shops`` does."""
+    total = failing.count()
+    if not total:
+        return
+    errors = "; ".join(r.error for r in failing.orderBy("shop").limit(20).collect())
+    if total == shops.select("shop").distinct().count():
+        raise JobError(f"all {total} shops fail; the first: {errors}")
+    warnings.warn(f"{total} shops fail; the first: {errors}", stacklevel=3)
+
+
 def prune_files_by_date_job(
     spark: SparkSession, tables_dir: str, start_date: str | dt.date | None = None, end_date: str | dt.date | None = None
 ) -> DataFrame:
     """Whether each order file is kept by a date window, judged by its name.
 
-    An error names the shops that keep no file.
+    A warning names the shops that keep no file; if none keeps any, the job fails.
     """
     landing = _landing(spark, tables_dir)
     listing = X.prune_files_by_date(landing, start_date, end_date)
-    without = X.failing_shops(X.shops_without_files(landing, listing))
-    if without:
-        raise JobError("; ".join(error for _, error in without))
+    tell_failures(X.shops_without_files(landing, listing), L.files(landing))
     return listing
 
 
 def scan_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each shop's inventory rows as text; an error names the shops that lack a dimension file."""
-    rows = X.dimension_rows(_landing(spark, tables_dir), "inventory", daily_form=True, on_missing="raise")
+    """Inventory rows as text, of each shop that has both dimension files.
+
+    A warning names the shops that lack one; if every shop does, the job fails.
+    """
+    landing = _landing(spark, tables_dir)
+    check = stored(X.dimension_check(landing), "dimension-files")
+    tell_failures(check.where("error is not null"), check)
+    rows = X.dimension_rows(landing, "inventory", check)
     cols = [c for c, _ in INVENTORY_CONTRACT]
     return rows.select("shop", "file_line", *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in cols])
 

@@ -9,6 +9,7 @@ stored data back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,19 @@ from pyspark.errors import AnalysisException
 from orderlake.plans import batch as B
 from orderlake.plans import daily as D
 from orderlake.plans import enrich as E
+from orderlake.plans import line_store as LS
+from orderlake.plans import loads as G
 from orderlake.plans import pipeline as P
 from orderlake.plans import reports as R
 from orderlake.schemas import DAY_TABLE_COLUMNS
-from orderlake.session import shared_root, work_dir
+from orderlake.session import stored, work_dir
 from orderlake.sinks import files as S
 from orderlake.sinks import tables as TS
+from orderlake.sources import stored as scan
 from orderlake.sources import tables as T_
 
+LOG = logging.getLogger(__name__)
+
 
 def fresh_database(spark: SparkSession, location: str) -> str:
     """Create a new, uniquely named database whose tables live under ``location``."""
@@ -38,20 +44,34 @@ def fresh_database(spark: SparkSession, location: str) -> str:
 # ---- daily pipeline over the landing exports
 
 
+def reported(spark: SparkSession, result: P.DailyResult, root: str) -> DataFrame:
+    """The stored rows of a load, after its figures per day are logged and a warning names all shop-days that fail."""
+    for r in result.metrics.orderBy(F.desc("run_date")).limit(31).collect():
+        LOG.info("run_date=%s rows=%s has_orders=%s", r.run_date, r["count"], r.has_orders)
+    G.warn_of_open_failures(spark, root)
+    return result.rows
+
+
 def daily_load_job(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
-    """Load one day (default: the latest landed day) for every shop; return the stored day."""
+    """Load one day (default: the latest landed day) for every shop; return the stored day.
+
+    The day's row count is logged, and a warning names the shops that failed.
+    """
     root = work_dir(spark, "daily-load")
     landing = T_.landing_files(spark, tables_dir)
-    return P.daily_load(spark, landing, root, run_date).rows
+    return reported(spark, P.daily_load(spark, landing, root, run_date), root)
 
 
 def backfill_days_job(
     spark: SparkSession, tables_dir: str, start_date: str | dt.date | None = None, end_date: str | dt.date | None = None
 ) -> DataFrame:
-    """Load every day of a range (default: all landed days); return the stored days."""
+    """Load every day of a range (default: all landed days); return the stored days.
+
+    The latest days' row counts are logged, and a warning names the shop-days that failed.
+    """
     root = work_dir(spark, "backfill")
     landing = T_.landing_files(spark, tables_dir)
-    return P.backfill(spark, landing, root, start_date, end_date).rows
+    return reported(spark, P.backfill(spark, landing, root, start_date, end_date), root)
 
 
 # ---- day store over the loaded order lines
@@ -66,17 +86,11 @@ def store_day_tables(spark: SparkSession, order_lines: DataFrame, products: Data
                      store: str) -> DataFrame:
     """Write every file date's day table as its own partition, replacing it.
 
-    File dates without rows (all lines not completed) get an empty partition.
+    Stored days that now have no rows are emptied.
     """
-    shared_root(spark)
-    rows = D.day_tables(order_lines, products, inventory).select(*DAY_TABLE_SCHEMA.fieldNames())
-    # Checkpointed in the shared folder: computed once, for the write and for
-    # the list of days that now have rows.
-    rows = rows.checkpoint(eager=True)
-    before = {r[0] for r in S.read_store(spark, store, DAY_TABLE_SCHEMA).select("run_date").distinct().collect()}
-    loaded = {r[0] for r in rows.select("run_date").distinct().collect()}
-    S.replace_partitions(rows, store, ["run_date"])
-    S.clear_partitions(spark, DAY_TABLE_SCHEMA, store, [{"run_date": d} for d in sorted(before - loaded)])
+    rows = stored(D.day_tables(order_lines, products, inventory).select(*DAY_TABLE_SCHEMA.fieldNames()), "day-tables")
+    before = stored(S.read_store(spark, store, DAY_TABLE_SCHEMA).select("run_date").distinct(), "stored-days")
+    S.replace_partitions(rows, store, ["run_date"], before.join(rows, "run_date", "left_anti"))
     return S.read_store(spark, store, DAY_TABLE_SCHEMA)
 
 
@@ -88,6 +102,16 @@ def replace_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_day_tables(spark, *args, store)
 
 
+def current_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every order line in its newest state: first all earlier files, then the latest one."""
+    root = work_dir(spark, "current-lines")
+    lines = T_.order_lines(spark, tables_dir)
+    latest = lines.agg(F.max("source_file")).first()[0]
+    LS.update_current_lines(spark, lines.where(F.col("source_file") < latest), root)
+    LS.update_current_lines(spark, lines, root)
+    return LS.read_current_lines(spark, root)
+
+
 # ---- sinks
 
 
@@ -172,11 +196,11 @@ def shop_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every day of every branch shop; the JSON summaries written, one per shop and day.
 
     Days that fail to load, such as all days of a shop without a catalogue or
-    stock file, have no summary.  They are listed in a table beside the
-    summaries, which a warning names.
+    stock file, have no summary.  They are listed in the log of loads, which a
+    warning names.
     """
     root = work_dir(spark, "branch-days")
-    P.report_failures(P.backfill(spark, T_.shop_exports(spark, tables_dir), root), f"{root}/reports/failures")
+    reported(spark, P.backfill(spark, T_.shop_exports(spark, tables_dir), root), root)
     schema = T.StructType([T.StructField("shop", T.StringType()), *SUMMARY_SCHEMA.fields])
     return S.read_json_store(spark, f"{root}/reports/summary", schema)
 
@@ -219,6 +243,7 @@ def write_window_extract_job(
     out = work_dir(spark, "extract")
     landing = T_.landing_files(spark, tables_dir)
     result = B.batch_etl(spark, landing, out, start_date, end_date)
+    B.warn_of_failures(result)
     return B.write_window_extract(result, landing)
 
 
@@ -252,19 +277,10 @@ SELECT s.date, CAST(a.alerts AS BIGINT) AS alerts FROM s, a WHERE a.alerts > 0
 """
 
 
-def _store_ddl() -> str:
-    cols = [f for f in P.DAY_STORE_SCHEMA.fields if f.name not in ("run_date", "shop")]
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cols)
-    return f"{ddl}, run_date date, shop string"
-
-
 def scan_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every landed day, register the day store as a table, read it back by SQL."""
-    from orderlake.sources import stored
-
+    """Store the order lines as one table per day, and read them back by SQL."""
     root = work_dir(spark, "stored")
-    P.backfill(spark, T_.landing_files(spark, tables_dir), root, reports=False)
-    db = fresh_database(spark, f"{root}/catalog")
-    table = stored.register_day_store(spark, f"{db}.orders_by_day", f"{root}/orders", _store_ddl())
-    cols = ", ".join(P.DAY_STORE_SCHEMA.fieldNames())
-    return stored.scan_table(spark, f"SELECT {cols} FROM {table}")
+    store_day_tables(spark, T_.order_lines(spark, tables_dir), T_.products(spark, tables_dir), T_.inventory(spark, tables_dir), f"{root}/orders")
+    name = f"{fresh_database(spark, f'{root}/catalog')}.orders_by_day"
+    table = scan.register_day_store(spark, name, f"{root}/orders", DAY_TABLE_SCHEMA, ["run_date"])
+    return scan.scan_table(spark, f"SELECT * FROM {table}")

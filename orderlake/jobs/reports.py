@@ -241,11 +241,6 @@ def daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.daily_sales(T.order_lines(spark, tables_dir))
 
 
-def current_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order line once, in its newest state."""
-    return sales.current_order_lines(T.order_lines(spark, tables_dir))
-
-
 def stock_cover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days that each product's stock lasts at its recent rate of sale."""
     lines, products, inventory = _olp(spark, tables_dir)

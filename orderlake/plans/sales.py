@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import file_date, is_completed
 from orderlake.functions.money import exact_amount, money_sum
 from orderlake.operators.dedupe import keep_first
+from orderlake.session import stored
 
 LINE_KEY = ["order_id", "order_date", "user_id", "product_id", "qty", "unit_price"]
 
@@ -51,16 +52,16 @@ def daily_sales(order_lines: DataFrame) -> DataFrame:
     lines = order_lines.where(is_completed("order_status") & F.col("order_date").isNotNull()).select(
         F.to_date("order_date").alias("order_day"), "order_id", "user_id", exact_amount().alias("amount")
     )
-    revenue = lines.groupBy("order_day").agg(money_sum(F.col("amount")).cast("double").alias("revenue"))
-    orders = lines.groupBy("order_day").agg(F.count_distinct("order_id").alias("orders"))
-    user_days = lines.where("user_id is not null").select("user_id", "order_day").distinct()
-    buyers = user_days.groupBy("order_day").agg(F.count("*").alias("buyers"))
-    first_days = user_days.groupBy("user_id").agg(F.min("order_day").alias("order_day"))
+    # One row per order, buyer and day gives all figures: its lines are read once.
+    orders = stored(lines.groupBy("order_day", "order_id", "user_id").agg(money_sum(F.col("amount")).alias("amount")), "order-days")
+    days = orders.groupBy("order_day").agg(
+        F.sum("amount").cast("double").alias("revenue"), F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("buyers")
+    )
+    first_days = orders.where("user_id is not null").groupBy("user_id").agg(F.min("order_day").alias("order_day"))
     new = first_days.groupBy("order_day").agg(F.count("*").alias("new_buyers"))
-    joined = revenue.join(orders, "order_day").join(buyers, "order_day", "left").join(new, "order_day", "left")
-    return joined.select(
+    return days.join(new, "order_day", "left").select(
         "order_day", "revenue", "orders", F.try_divide("revenue", "orders").alias("average_order_value"),
-        F.coalesce("buyers", F.lit(0)).alias("buyers"), F.coalesce("new_buyers", F.lit(0)).alias("new_buyers"),
+        "buyers", F.coalesce("new_buyers", F.lit(0)).alias("new_buyers"),
     ).orderBy("order_day")
 
 
@@ -75,22 +76,34 @@ FROM l LEFT JOIN f ON l.user_id = f.user_id GROUP BY order_day
 """
 
 
-def current_order_lines(order_lines: DataFrame) -> DataFrame:
-    """The newest version of each order line and how many versions were sent.
+def line_versions(order_lines: DataFrame) -> DataFrame:
+    """Each order line once per file that holds it, in its state there, with the number of repeats.
 
-    The newest file wins; within it the status that comes first in the alphabet,
-    ignoring case, and a missing status last.  One grouped minimum and maximum,
-    combined before the shuffle, so a line sent very often costs no more.
+    The state is the status that comes first in the alphabet, ignoring case, and a
+    missing status last.
     """
     status = F.col("order_status")
     per_file = order_lines.groupBy(*LINE_KEY, "source_file").agg(
         F.min(F.struct(status.isNull(), F.lower(status), status.alias("order_status"))).alias("state"),
         F.count("*").alias("versions"),
     )
-    newest = per_file.groupBy(*LINE_KEY).agg(
-        F.max(F.struct("source_file", "state.order_status")).alias("newest"), F.sum("versions").alias("versions")
-    )
-    return newest.select(*LINE_KEY, "newest.order_status", "newest.source_file", "versions")
+    return per_file.select(*LINE_KEY, "state.order_status", "source_file", "versions")
+
+
+def newest_versions(versions: DataFrame, *keep: str) -> DataFrame:
+    """The newest of each line's :func:`line_versions` and their number; the columns ``keep`` follow from the line."""
+    newest = F.max(F.struct("source_file", "order_status")).alias("newest")
+    merged = versions.groupBy(*LINE_KEY, *keep).agg(newest, F.sum("versions").alias("versions"))
+    return merged.select(*LINE_KEY, "newest.order_status", "newest.source_file", "versions", *keep)
+
+
+def current_order_lines(order_lines: DataFrame) -> DataFrame:
+    """The newest version of each order line and how many versions were sent.
+
+    Versions are combined before the shuffle, so a line sent very often costs no
+    more.  :mod:`orderlake.plans.line_store` keeps the same rows up to date file by file.
+    """
+    return newest_versions(line_versions(order_lines))
 
 
 CURRENT_ORDER_LINES_SQL = """

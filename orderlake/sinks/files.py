@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: The column that marks the placeholder row of an emptied partition.
+PLACEHOLDER = "_placeholder"
+
+
 def write_parquet(df: DataFrame, path: str) -> str:
     """Write a Parquet dataset, replacing whatever ``path`` held; parents are created."""
     df.write.mode("overwrite").parquet(path)
@@ -34,14 +38,21 @@ def replace_partition(df: DataFrame, root: str, values: dict[str, object], fmt:
     df.write.mode("overwrite").format(fmt).save(_partition_path(df.sparkSession, root, values))
 
 
-def replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
+def replace_partitions(df: DataFrame, root: str, columns: list[str], emptied: DataFrame | None = None) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic overwrite), and empty those in ``emptied``.
 
     Rows are clustered by the partition columns with a ``rebalance`` hint, so
     each task writes few partitions, and adaptive execution splits a
     partition holding a large share of the rows over several tasks (and
     files) instead of sending it to one.
+
+    ``emptied`` has the partition columns alone, and no partition of ``df``.  An
+    emptied partition gets one row marked as a placeholder, which
+    :func:`read_store` leaves out, so any number of them costs no further job.
     """
+    if emptied is not None:
+        placeholders = emptied.select(*columns).distinct().withColumn(PLACEHOLDER, F.lit(True))
+        df = df.withColumn(PLACEHOLDER, F.lit(None).cast("boolean")).unionByName(placeholders, allowMissingColumns=True)
     (
         df.hint("rebalance", *columns)
         .write.mode("overwrite")
@@ -51,6 +62,18 @@ def replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
     )
 
 
+def blank_folders(folders: DataFrame, root: str, line: str = "") -> None:
+    """Replace the content of report folders by one ``line``, such as a CSV header; ``folders`` names them by its columns."""
+    (
+        folders.distinct().withColumn("value", F.lit(line))
+        .hint("rebalance", *folders.columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*folders.columns)
+        .text(root)
+    )
+
+
 def clear_partitions(
     spark: SparkSession, schema: T.StructType, root: str, partitions: list[dict[str, object]], fmt: str = "parquet"
 ) -> None:
@@ -64,11 +87,12 @@ def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     """A partitioned store read back with its declared schema.
 
     Filters on partition columns prune whole folders.  A store that does not
-    exist yet reads as empty.
+    exist yet reads as empty, and so do emptied partitions.
     """
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+    marked = T.StructType([*schema.fields, T.StructField(PLACEHOLDER, T.BooleanType())])
+    return spark.read.schema(marked).parquet(root).where(F.col(PLACEHOLDER).isNull()).select(*schema.fieldNames())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -120,6 +144,8 @@ def write_csv_per_day(
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy(*folders)
         .csv(root)
     )

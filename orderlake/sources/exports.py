@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.errors import JobError
 from orderlake.functions import date_token, parse_day, token_date
 from orderlake.schemas import ORDERS_CONTRACT
 from orderlake.sources import landing as L
@@ -97,42 +96,26 @@ def dimension_check(landing: DataFrame, daily_form: bool = True) -> DataFrame:
     The batch form accepts only ``products.csv`` and ``inventory.csv``; the
     daily form also ``Products.csv`` and ``Inventory.csv``.
     """
-    p_names = L.PRODUCTS_FILES if daily_form else L.PRODUCTS_FILES[:1]
-    i_names = L.INVENTORY_FILES if daily_form else L.INVENTORY_FILES[:1]
-    shops = L.files(landing).select("shop").distinct()
-    p = L.dimension_file(landing, p_names).select("shop", F.col("base").alias("products_file"))
-    i = L.dimension_file(landing, i_names).select("shop", F.col("base").alias("inventory_file"))
-    out = shops.join(p, "shop", "left").join(i, "shop", "left")
+    def first_present(names: tuple[str, ...]):
+        """The first of the accepted names that a shop has."""
+        accepted = names if daily_form else names[:1]
+        place = F.array_position(F.array(*map(F.lit, accepted)), F.col("base"))
+        return F.min_by("base", F.when(place > 0, place))
+
+    found = L.files(landing).groupBy("shop").agg(
+        first_present(L.PRODUCTS_FILES).alias("products_file"), first_present(L.INVENTORY_FILES).alias("inventory_file")
+    )
     missing = F.col("products_file").isNull() | F.col("inventory_file").isNull()
-    return out.withColumn(
+    return found.withColumn(
         "error",
         F.when(missing, F.concat(F.lit("shop "), F.col("shop"), F.lit(" lacks its products or inventory file"))),
     )
 
 
-def failing_shops(check: DataFrame) -> list[tuple[str, str]]:
-    """(shop, error) pairs of a check; the list is bounded by the number of shops."""
-    return [(r["shop"], r["error"]) for r in check.where(F.col("error").isNotNull()).collect()]
-
-
-def dimension_rows(
-    landing: DataFrame, which: str, daily_form: bool = True, on_missing: str = "skip"
-) -> DataFrame:
-    """Parsed text rows of each shop's products or inventory file.
-
-    Shops missing either dimension file are left out (``on_missing="skip"``)
-    or stop the job with a :class:`JobError` naming them (``"raise"``).
-    """
-    check = dimension_check(landing, daily_form)
-    if on_missing == "raise":
-        bad = failing_shops(check)
-        if bad:
-            raise JobError("; ".join(e for _, e in bad))
-    good = check.where(F.col("error").isNull()).select("shop")
-    names = (L.PRODUCTS_FILES if which == "products" else L.INVENTORY_FILES)
-    names = names if daily_form else names[:1]
-    fs = L.dimension_file(landing, names).join(good, "shop", "left_semi")
-    return L.parse_lines(fs)
+def dimension_rows(landing: DataFrame, which: str, check: DataFrame) -> DataFrame:
+    """Parsed text rows of each shop's ``products`` or ``inventory`` file, of the shops that have both by :func:`dimension_check`."""
+    good = check.where("error is null").select("shop", F.col(f"{which}_file").alias("base"))
+    return L.parse_lines(L.files(landing).join(good, ["shop", "base"], "left_semi"))
 
 
 def daily_files(landing: DataFrame, run_date: str | dt.date | None = None) -> DataFrame:

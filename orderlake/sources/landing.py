@@ -49,8 +49,9 @@ class Dialect:
 COMMA = Dialect()
 
 
+DIMENSION_FILES = (*PRODUCTS_FILES, *INVENTORY_FILES)
 # Glob of the dimension file names, in either accepted spelling.
-DIMENSION_GLOB = "{products,Products,inventory,Inventory}.csv"
+DIMENSION_GLOB = "{" + ",".join(DIMENSION_FILES) + "}"
 
 
 def read_landing_dir(spark: SparkSession, root: str, names: str = "*") -> DataFrame:

@@ -8,6 +8,8 @@ import io
 
 import pytest
 
+from orderlake.errors import JobError
+from orderlake.jobs import landing as LJ
 from orderlake.operators import validation as V
 from orderlake.schemas import ORDER_FILE_COLUMNS, ORDERS_CONTRACT, PRODUCTS_CONTRACT
 from orderlake.sources import exports as X
@@ -146,8 +148,19 @@ def test_contract_text_and_dimension_files(spark):
     prod = L.parse_lines(L.dimension_file(df, L.PRODUCTS_FILES[:1]))
     typed = V.apply_contract(prod, PRODUCTS_CONTRACT).orderBy("shop", "file_line").collect()
     assert [(r.product_id, r.category, r.price) for r in typed] == [(1, "nan", 2.0), (2, "Home ", 3.0)]
-    with pytest.raises(Exception):
-        X.dimension_rows(df, "products", daily_form=True, on_missing="raise")
+
+
+def test_one_failing_shop_does_not_stop_the_others(spark, scratch):
+    # Made-up exports: shop b lacks its stock file and has no order file.
+    stock = "product_id,warehouse_id,stock_on_hand,last_restock_date\n1,W1,5,2024-01-01\n"
+    files = {"a/products.csv": "product_id\n1\n", "a/inventory.csv": stock, "a/orders_20240101.csv": "order_id\n1\n", "b/products.csv": "product_id\n1\n"}
+    landing(spark, files).write.parquet(f"{scratch}/landing_files.parquet")
+    with pytest.warns(UserWarning, match="1 shops fail; the first: shop b lacks"):
+        assert [tuple(r) for r in LJ.scan_dimensions_job(spark, scratch).collect()] == [("a", 2, "1", "W1", "5", "2024-01-01")]
+    with pytest.warns(UserWarning, match="1 shops fail; the first: shop b has no order file"):
+        assert [tuple(r) for r in LJ.prune_files_by_date_job(spark, scratch).collect()] == [("a", "a/orders_20240101.csv", True)]
+    with pytest.raises(JobError, match="all 2 shops fail"):
+        LJ.prune_files_by_date_job(spark, scratch, "2030-01-01", "2030-01-02")
 
 
 def test_landing_directory_reads_as_a_landing_frame(spark, scratch):

@@ -36,7 +36,6 @@ PAIRS = {
     "top_category_per_day": (R.top_category_per_day_job, P.TOP_CATEGORY_PER_DAY_SQL),
     "product_performance": (R.product_performance_job, P.PRODUCT_PERFORMANCE_SQL),
     "product_performance_completed": (R.product_performance_completed_job, P.PRODUCT_PERFORMANCE_COMPLETED_SQL),
-    "low_stock": (R.low_stock_job, P.LOW_STOCK_SQL),
     "stock_alerts": (R.stock_alerts_job, P.STOCK_ALERTS_SQL),
     "stock_tier": (R.stock_tier_job, P.STOCK_TIER_SQL),
     "cohort_retention": (R.cohort_retention_job, P.COHORT_RETENTION_SQL),
@@ -58,7 +57,7 @@ PAIRS = {
     "monthly_category_revenue": (R.monthly_category_revenue_job, P.MONTHLY_CATEGORY_REVENUE_SQL),
     "late_revenue_share": (R.late_revenue_share_job, S.LATE_REVENUE_SHARE_SQL),
     "daily_sales": (R.daily_sales_job, S.DAILY_SALES_SQL),
-    "current_order_lines": (R.current_order_lines_job, S.CURRENT_ORDER_LINES_SQL),
+    "current_order_lines": (PJ.current_order_lines_job, S.CURRENT_ORDER_LINES_SQL),
     "stock_cover": (R.stock_cover_job, S.STOCK_COVER_SQL),
     "bought_together": (R.bought_together_job, S.BOUGHT_TOGETHER_SQL),
     "write_parquet": (PJ.write_parquet_job, PJ.ORDER_LINES_SQL),
