@@ -79,7 +79,7 @@ def packed(
     its share of one window.  It sends documents while its credit covers them
     and carries the rest, its deficit, into the next rounds, so each window
     comes as near to the shares as whole documents allow and long runs meet
-    them.  ``shares`` maps sources to their target part of the tokens; without
+    them.  ``shares`` maps sources to their target part of the tokens, above 0; without
     it, and for sources it leaves out, this is their part of the corpus.
 
     A document is sent in the round in which the credit since the start first
@@ -95,6 +95,8 @@ def packed(
     ``sequence_id`` and ``offset`` in the sequence.  An empty or null text is
     the single id 0.  An empty table gives no rows.
     """
+    if shares and min(shares.values()) <= 0:
+        raise ValueError("every share must be above 0; leave out the documents of a source that isn't wanted")
     queue = stored(tokenized(docs, tokenizer, doc_id, text, source), "tokens")
     totals = queue.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

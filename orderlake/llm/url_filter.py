@@ -35,7 +35,7 @@ def listed_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Col
     that start with the rule's path.  Among rules of equal length, the first wins.
     """
     chosen = F.lit(None).cast("struct<verdict:string,rule:string>")
-    for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
+    for verdict, rule in sorted(reversed(rules), key=lambda r: len(r[1])):
         name, slash, start = rule.partition("/")
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(slash + start)
         chosen = F.when(fits, F.struct(F.lit(verdict).alias("verdict"), F.lit(rule).alias("rule"))).otherwise(chosen)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import stored, utf8
@@ -32,9 +32,15 @@ RECORD_ROWS = (
 )
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI and the path in it."""
-    return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark finds it in, so that executors open the same one."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified path and the path in it."""
+    return fs.FileSystem.from_uri(uri)
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
@@ -106,13 +112,18 @@ def write_archives(
 
     Records are grouped into independent Zstandard frames, and a seek table
     ends each bundle, so one record costs one ranged read and one frame.
-    ``target`` may be any shared folder that Arrow can open.  A bundle appears
-    under its final name once it is whole; a repeated task writes it again.
+    ``target`` may be any shared folder that Arrow can open; a path without a
+    scheme lies in Spark's default file system.  A bundle appears under its
+    final name once it is whole.  Its name holds the task's attempt, so another
+    attempt never replaces a bundle that the index describes; the bundles of
+    attempts that failed are not in the index and may be deleted.
 
     The index has ``page_id``, ``bundle``, ``frame``, and ``start`` and
     ``length`` of the record within the frame.  No pages give no bundles.
     """
 
+    target = qualified(pages.sparkSession, target)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
         system, folder = file_system(target)
@@ -147,8 +158,8 @@ def write_archives(
             columns = (batch.column(c).to_pylist() for c in ("page_id", "url", "sha1", "size", "refers_to"))
             for page, address, sha1, size, first, payload in zip(*columns, utf8(batch.column("payload"))):
                 if out is None:
-                    name = f"part-{context.partitionId():06d}-{number:04d}.warc.zst"
-                    temporary = f"{folder}/.{name}.{context.taskAttemptId()}"
+                    name = f"part-{context.partitionId():06d}-{context.taskAttemptId()}-{number:04d}.warc.zst"
+                    temporary = f"{folder}/.{name}"
                     out = system.open_output_stream(temporary, compression=None)
                 data = record(page, address, payload, base64.b32encode(sha1).decode(), size, first)
                 rows.append((page, name, len(frames), plain, len(data)))
@@ -176,6 +187,8 @@ def read_archives(index: DataFrame, source: str) -> DataFrame:
     payload, and ``refers_to``.
     """
 
+    source = qualified(index.sparkSession, source)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = file_system(source)
         unpack = zstandard.ZstdDecompressor().decompress

@@ -162,6 +162,37 @@ def test_archives_round_trip(spark, scratch):
     assert warc.write_archives(frame.limit(0), scratch).count() == 0
 
 
+def test_another_attempt_leaves_indexed_bundles_alone(spark, scratch):
+    """Two attempts of the same tasks write to one folder, with the records in another order."""
+    rows = [(n, f"http://x/{n}", f"page {n}" * (n + 1)) for n in range(40)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    first = warc.write_archives(frame, scratch)
+    second = warc.write_archives(frame.sortWithinPartitions(F.desc("page_id")), scratch)
+    for index in (first, second):
+        assert {r.page_id: r.payload.decode() for r in warc.read_archives(index, scratch).collect()} == {n: html for n, _, html in rows}
+
+
+def test_archives_lie_in_the_default_file_system(spark):
+    assert warc.qualified(spark, "/a/b") == "file:/a/b" and warc.qualified(spark, "file:///a/b") == "file:/a/b"
+
+
+def test_packing_follows_given_shares(spark):
+    rows = [(n, "tree " * 60, "a" if n % 2 else "b") for n in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    first = defaultdict(int)
+    for row in packing.packed(docs, tokenizer_file(), shares={"a": 0.8, "b": 0.2}).where("sequence_id < 12").collect():
+        first[row.doc_id % 2] += row.length
+    assert abs(first[1] / sum(first.values()) - 0.8) < 0.1
+    with pytest.raises(ValueError):
+        packing.packed(docs, tokenizer_file(), shares={"a": 1.0, "b": 0.0})
+
+
+def test_the_first_of_equally_long_url_rules_wins(spark):
+    frame = spark.createDataFrame([(1, "http://a.b/x/1")], "page_id long, url string")
+    for rules in ([("allow", "b/x/"), ("block", "b/x/")], [("block", "b/x/"), ("allow", "b/x/")]):
+        assert url_filter.filtered_urls(frame, rules).first().verdict == rules[0][0]
+
+
 def test_rows_without_id_and_repeated_rows(spark, scratch):
     line = "a line that stands in all of these texts"
     rows = [(1, f"{line}\none"), (1, f"{line}\none"), (2, f"{line}\ntwo"), (None, f"{line}\nthree"), (None, "alone"), (None, None)]
