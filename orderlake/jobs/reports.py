@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.dedupe import keep_first
 from orderlake.operators.rows import filter_completed, filter_date_window, order_columns, with_order_total
-from orderlake.plans import audits, daily, enrich, reports, sales
+from orderlake.plans import audits, buyers, daily, enrich, reports, sales
 from orderlake.sources import tables as T
 
 
@@ -250,3 +250,14 @@ def stock_cover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The products most often bought in the same order, per product."""
     return sales.bought_together(T.order_lines(spark, tables_dir))
+
+
+def buyer_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every buyer scored by how recently, how often and for how much they bought."""
+    return buyers.buyer_scores(T.order_lines(spark, tables_dir))
+
+
+def reconcile_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the daily summary and the revenue report differ, day by day."""
+    lines, products, inventory = _olp(spark, tables_dir)
+    return audits.reconcile_revenue(lines, products, inventory)

@@ -13,6 +13,7 @@ from orderlake.jobs import publish as PJ
 from orderlake.jobs import reports as R
 from orderlake.operators import rows as W
 from orderlake.plans import audits as A
+from orderlake.plans import buyers as BU
 from orderlake.plans import daily as D
 from orderlake.plans import enrich as E
 from orderlake.plans import reports as P
@@ -57,6 +58,8 @@ PAIRS = {
     "monthly_category_revenue": (R.monthly_category_revenue_job, P.MONTHLY_CATEGORY_REVENUE_SQL),
     "late_revenue_share": (R.late_revenue_share_job, S.LATE_REVENUE_SHARE_SQL),
     "daily_sales": (R.daily_sales_job, S.DAILY_SALES_SQL),
+    "buyer_scores": (R.buyer_scores_job, BU.BUYER_SCORES_SQL),
+    "reconcile_revenue": (R.reconcile_revenue_job, A.RECONCILE_REVENUE_SQL),
     "current_order_lines": (PJ.current_order_lines_job, S.CURRENT_ORDER_LINES_SQL),
     "stock_cover": (R.stock_cover_job, S.STOCK_COVER_SQL),
     "bought_together": (R.bought_together_job, S.BOUGHT_TOGETHER_SQL),
