@@ -5,10 +5,8 @@ All texts, URLs and vectors here are made up for the tests.
 
 from __future__ import annotations
 
-import os
 import random
 import re
-import zlib
 from collections import defaultdict
 
 import numpy as np
