@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from orderlake.plans import batch as B
+from orderlake.plans import buyer_erasure as BE
 from orderlake.plans import daily as D
 from orderlake.plans import enrich as E
 from orderlake.plans import line_store as LS
@@ -112,6 +114,18 @@ def current_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LS.read_current_lines(spark, root)
 
 
+def forget_inactive_buyers_job(spark: SparkSession, tables_dir: str, days: int = 365) -> DataFrame:
+    """Store the order lines, remove the identity of buyers inactive for more than ``days`` days, and read them back.
+
+    A warning tells how many buyers were erased.
+    """
+    root = f"{work_dir(spark, 'erasure')}/order_lines"
+    BE.store_order_lines(T_.order_lines(spark, tables_dir), root)
+    erased = BE.forget_inactive_buyers(spark, root, days)
+    warnings.warn(f"{erased} buyers without an order in {days} days were erased from the stored order lines", stacklevel=2)
+    return BE.read_order_lines(spark, root)
+
+
 # ---- sinks
 
 

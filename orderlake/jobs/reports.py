@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.dedupe import keep_first
 from orderlake.operators.rows import filter_completed, filter_date_window, order_columns, with_order_total
-from orderlake.plans import audits, buyers, daily, enrich, reports, sales
+from orderlake.plans import audits, buyers, daily, enrich, forecast, purchasing, reports, sales
+from orderlake.session import stored
 from orderlake.sources import tables as T
 
 
@@ -261,3 +262,16 @@ def reconcile_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why the daily summary and the revenue report differ, day by day."""
     lines, products, inventory = _olp(spark, tables_dir)
     return audits.reconcile_revenue(lines, products, inventory)
+
+
+def demand_forecast_job(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Units each product is expected to sell in the coming ``days`` days, with a test on the latest ones."""
+    return forecast.demand_forecast(T.order_lines(spark, tables_dir), days)
+
+
+def group_product_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of each product name over all branch shops; a warning names the files with bad values."""
+    exports = T.shop_exports(spark, tables_dir)
+    sales_by_file = stored(purchasing.product_sales_by_file(exports), "sales-by-file")
+    purchasing.warn_of_bad_files(sales_by_file)
+    return purchasing.group_product_sales(exports, sales_by_file)

@@ -29,13 +29,13 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
-def _slots(commits: DataFrame) -> dict[str, int]:
+def slots_in_use(commits: DataFrame) -> dict[str, int]:
     """The slot in use for each month; as many as the history has months."""
     latest = commits.where("month is not null").groupBy("month").agg(F.max_by("slot", "number").alias("slot"))
     return {r.month: r.slot for r in latest.collect()}
 
 
-def _in_slots(lines: DataFrame, slots: dict[str, int]) -> DataFrame:
+def in_slots(lines: DataFrame, slots: dict[str, int]) -> DataFrame:
     """The stored lines of the given months and slots; only their folders are read."""
     held = [[month for month, used in slots.items() if used == slot] for slot in (0, 1)]
     return lines.where((F.col("slot") == 0) & F.col("month").isin(held[0]) | (F.col("slot") == 1) & F.col("month").isin(held[1]))
@@ -57,8 +57,8 @@ def update_current_lines(spark: SparkSession, order_lines: DataFrame, root: str)
     months = sorted(r.month for r in reduced.select("month").distinct().collect())
     if not months:
         return []
-    slots = _slots(commits)
-    earlier = _in_slots(S.read_store(spark, f"{base}/lines", STORE_SCHEMA), {m: slots[m] for m in months if m in slots})
+    slots = slots_in_use(commits)
+    earlier = in_slots(S.read_store(spark, f"{base}/lines", STORE_SCHEMA), {m: slots[m] for m in months if m in slots})
     to_first = F.col("month").isin([m for m in months if slots.get(m, 1) == 1])
     merged = newest_versions(earlier.select(reduced.columns).union(reduced), "month").withColumn("slot", F.when(to_first, 0).otherwise(1))
     S.replace_partitions(merged.select(*STORE_SCHEMA.fieldNames()), f"{base}/lines", ["slot", "month"])
@@ -72,5 +72,5 @@ def update_current_lines(spark: SparkSession, order_lines: DataFrame, root: str)
 def read_current_lines(spark: SparkSession, root: str) -> DataFrame:
     """The newest state of each stored order line and how many versions were sent."""
     base = root.rstrip("/")
-    slots = _slots(S.read_store(spark, f"{base}/commits", COMMIT_SCHEMA))
-    return _in_slots(S.read_store(spark, f"{base}/lines", STORE_SCHEMA), slots).drop("month", "slot")
+    slots = slots_in_use(S.read_store(spark, f"{base}/commits", COMMIT_SCHEMA))
+    return in_slots(S.read_store(spark, f"{base}/lines", STORE_SCHEMA), slots).drop("month", "slot")

@@ -13,9 +13,11 @@ from orderlake.jobs import publish as PJ
 from orderlake.jobs import reports as R
 from orderlake.operators import rows as W
 from orderlake.plans import audits as A
+from orderlake.plans import buyer_erasure as BE
 from orderlake.plans import buyers as BU
 from orderlake.plans import daily as D
 from orderlake.plans import enrich as E
+from orderlake.plans import forecast as FC
 from orderlake.plans import reports as P
 from orderlake.plans import sales as S
 
@@ -60,6 +62,8 @@ PAIRS = {
     "daily_sales": (R.daily_sales_job, S.DAILY_SALES_SQL),
     "buyer_scores": (R.buyer_scores_job, BU.BUYER_SCORES_SQL),
     "reconcile_revenue": (R.reconcile_revenue_job, A.RECONCILE_REVENUE_SQL),
+    "demand_forecast": (R.demand_forecast_job, FC.DEMAND_FORECAST_SQL),
+    "forget_inactive_buyers": (PJ.forget_inactive_buyers_job, BE.REMEMBERED_LINES_SQL),
     "current_order_lines": (PJ.current_order_lines_job, S.CURRENT_ORDER_LINES_SQL),
     "stock_cover": (R.stock_cover_job, S.STOCK_COVER_SQL),
     "bought_together": (R.bought_together_job, S.BOUGHT_TOGETHER_SQL),
