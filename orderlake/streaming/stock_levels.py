@@ -6,12 +6,12 @@ Lines may come late: they count at their order time, and alerts are corrected.
 
 The stream keeps three tables under its folder:
 
-* ``changes``: units taken per product and order time, by day and batch;
-* ``days``: units taken per product and day, and the most taken at any time of the day;
+* ``changes``: units taken per product and order time, in a folder per month and batch;
+* ``days``: units taken per product and day, and the most taken at any time of the day, in a folder per month;
 * ``alerts``: what each batch added, corrected or withdrew.
 
-A batch reads the changes of its own days alone, and those of the days in which a
-bound was met.  All tables are replaced by day or batch, so a batch that is
+A batch reads the changes of its own months alone, and those of the months in which a
+bound was met.  All tables are replaced by month or batch, so a batch that is
 repeated after a restart adds nothing twice.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions import is_completed
+from orderlake.functions import is_completed, month_key
 from orderlake.functions.stock import TIERS
 from orderlake.operators.dedupe import keep_first
 from orderlake.session import stored
@@ -34,6 +34,7 @@ CHANGES_SCHEMA = T.StructType(
         T.StructField("order_date", T.TimestampNTZType()),
         T.StructField("taken", T.LongType()),
         T.StructField("day", T.DateType()),
+        T.StructField("month", T.StringType()),
         T.StructField("batch", T.LongType()),
     ]
 )
@@ -43,6 +44,7 @@ DAYS_SCHEMA = T.StructType(
         T.StructField("taken", T.LongType()),
         T.StructField("most", T.LongType()),
         T.StructField("day", T.DateType()),
+        T.StructField("month", T.StringType()),
     ]
 )
 ALERT_COLUMNS = ["product_id", "stock_status", "reached_at", "stock_left"]
@@ -69,7 +71,8 @@ def counted_stock(inventory: DataFrame) -> DataFrame:
 def stock_changes(lines: DataFrame) -> DataFrame:
     """Units that completed lines take per product and order time."""
     sold = lines.where(is_completed("order_status")).dropna(subset=["product_id", "order_date", "qty"])
-    return sold.groupBy("product_id", "order_date").agg(F.sum("qty").alias("taken")).withColumn("day", F.to_date("order_date"))
+    moments = sold.groupBy("product_id", "order_date").agg(F.sum("qty").alias("taken"))
+    return moments.withColumn("day", F.to_date("order_date")).withColumn("month", month_key("order_date"))
 
 
 def _running(changes: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def _running(changes: DataFrame) -> DataFrame:
 
 def day_figures(changes: DataFrame) -> DataFrame:
     """Units taken per product and day, and the most that were taken at any time of it."""
-    return _running(changes).groupBy("product_id", "day").agg(F.sum("taken").alias("taken"), F.max("so_far").alias("most"))
+    return _running(changes).groupBy("product_id", "day").agg(F.sum("taken").alias("taken"), F.max("so_far").alias("most")).withColumn("month", month_key("day"))
 
 
 def stock_alerts(stock: DataFrame, days: DataFrame, changes: DataFrame) -> DataFrame:
@@ -98,16 +101,17 @@ def stock_alerts(stock: DataFrame, days: DataFrame, changes: DataFrame) -> DataF
         "product_id", "stock_status", F.lit(None).cast("timestamp_ntz").alias("reached_at"), F.col("stock").alias("stock_left")
     )
     earlier = F.sum("taken").over(Window.partitionBy("product_id").orderBy("day")) - F.col("taken")
-    met = (
+    met = stored(
         days.withColumn("earlier", earlier).join(bounds.where("stock > bound"), "product_id")
         .where("stock - earlier - most <= bound")
         .groupBy("product_id", "stock_status", "bound").agg(F.min_by(F.struct("day", F.expr("stock - earlier").alias("morning")), "day").alias("first"))
-        .select("product_id", "stock_status", "bound", "first.*")
+        .select("product_id", "stock_status", "bound", "first.*"),
+        "days-of-alerts",
     )
     left = F.col("morning") - F.col("so_far")
-    # Days in which a product met a bound; only their folders are read.
+    months = [r.month for r in met.select(month_key("day").alias("month")).distinct().collect()]
     reached = (
-        _running(changes.join(met.select("product_id", "day").distinct(), ["product_id", "day"], "left_semi"))
+        _running(changes.where(F.col("month").isin(months)).join(met.select("product_id", "day").distinct(), ["product_id", "day"], "left_semi"))
         .join(met, ["product_id", "day"]).where(left <= F.col("bound"))
         .groupBy("product_id", "stock_status").agg(F.min(F.struct("order_date", left.alias("stock_left"))).alias("first"))
         .select("product_id", "stock_status", F.col("first.order_date").alias("reached_at"), "first.stock_left")
@@ -145,12 +149,12 @@ def start_stock_alerts(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         part = stored(stock_changes(batch).withColumn("batch", F.lit(batch_id).cast("long")), "stock-changes")
-        touched = [r.day for r in part.select("day").distinct().collect()]
+        touched = [r.month for r in part.select("month").distinct().collect()]
         if not touched:
             return
-        S.replace_partitions(part, f"{base}/changes", ["day", "batch"])
-        changes = S.read_store(spark, f"{base}/changes", CHANGES_SCHEMA).where(F.col("day").isin(touched))
-        S.replace_partitions(day_figures(changes), f"{base}/days", ["day"])
+        S.replace_partitions(part, f"{base}/changes", ["month", "batch"])
+        changes = S.read_store(spark, f"{base}/changes", CHANGES_SCHEMA).where(F.col("month").isin(touched))
+        S.replace_partitions(day_figures(changes), f"{base}/days", ["month"])
         publish_alerts(batch_id)
 
     if not S.path_exists(spark, f"{base}/alerts"):
