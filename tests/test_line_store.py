@@ -54,3 +54,11 @@ def test_an_update_reads_only_the_months_of_its_lines_and_may_break_off(spark, l
     assert LS.update_current_lines(spark, late, scratch) == ["2025-12"]
     assert spark_rows(LS.read_current_lines(spark, scratch)) == spark_rows(current_order_lines(dated.union(late)))
     assert LS.update_current_lines(spark, late, scratch) == []
+
+
+def test_an_update_stores_no_second_copy_of_its_lines(spark, lines, scratch, monkeypatch):
+    kept, keep = [], LS.stored
+    monkeypatch.setattr(LS, "stored", lambda df, purpose: kept.append(keep(df, purpose)) or kept[-1])
+    LS.update_current_lines(spark, lines, scratch)
+    files_by_month = lines.select("source_file", F.date_format("order_date", "yyyy-MM")).distinct().count()
+    assert sum(df.count() for df in kept) == files_by_month < lines.count()
