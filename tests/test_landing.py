@@ -179,3 +179,11 @@ def test_landing_directory_reads_as_a_landing_frame(spark, scratch):
         ("s1", "orders_20240101.csv", 2, "1", "web, app")]
     dims = L.read_landing_dir(spark, scratch, L.DIMENSION_GLOB)
     assert [r.file_name for r in dims.collect()] == ["s1/products.csv"]
+
+
+def test_lines_do_not_carry_the_text_of_their_file(spark):
+    made = spark.createDataFrame([("s/orders_20240101.csv", "order_id\n1\n2\n")], "file_name string, body string")
+    rows = L.parse_lines(L.files(made))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.splitlines() if "Generate posexplode" in line and "body" not in line]
+    assert [r.order_id for r in rows.orderBy("file_line").collect()] == ["1", "2"]
