@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 
 from orderlake.operators.dedupe import keep_first
 from orderlake.plans import daily, enrich, reports
+from orderlake.sources import tables as T
 
 ORDERS = (
     "order_id long, order_date timestamp_ntz, user_id long, product_id long, qty long, unit_price double, "
@@ -166,3 +168,10 @@ def test_approximate_cohorts_stay_close_to_exact(spark, odd):
     assert close >= 0.95 * len(exact)
     assert all(abs(approx[k].retention_rate - e.retention_rate) <= 0.05 for k, e in exact.items())
     assert all(r.user_count >= 1 and r.cohort_size >= 1 for r in approx.values())
+
+
+@pytest.mark.parametrize("report", [daily.day_tables, daily.daily_summary, daily.load_metrics])
+def test_file_names_are_parsed_per_file_and_not_per_line(spark, small, report):
+    plan = report(*(getattr(T, name)(spark, small) for name in ("order_lines", "products", "inventory")))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.rindex("Aggregate [source_file"):]
+    assert "regexp_extract" in plan and "regexp_extract" not in below
