@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import spark_rows
 from orderlake.errors import JobError
 from orderlake.plans import batch as B
 from orderlake.plans import pipeline as P
+from orderlake.sinks import files as S
 from orderlake.sources import tables as T
 
 LANDING = "file_name string, body string, modified_at timestamp_ntz"
@@ -159,3 +162,12 @@ def test_alert_files_are_in_stock_order(spark, scratch):
         at = header.split(",").index("stock_on_hand")
         found = [int(line.split(",")[at]) for line in lines]
         assert found == sorted(found) and len(found) > 20
+
+
+def test_summary_folders_are_made_by_several_tasks(spark, scratch):
+    days = spark.range(60).selectExpr("cast(date_add(date'2025-01-01', cast(id as int)) as string) AS date", "id AS total_orders")
+    S.write_json_records(days, f"{scratch}/summary")
+    S.blank_folders(days.select(F.col("date").alias("day")), f"{scratch}/blank")
+    for folder, kind in (("summary", "json"), ("blank", "txt")):
+        files = glob.glob(f"{scratch}/{folder}/day=*/part-*.{kind}")
+        assert len(files) == 60 and len({f.split("/part-")[1][:5] for f in files}) > 1
