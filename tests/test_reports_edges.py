@@ -9,6 +9,7 @@ import pytest
 from orderlake.operators.dedupe import keep_first
 from orderlake.plans import daily, enrich, reports
 from orderlake.sources import tables as T
+from orderlake.streaming import summary
 
 ORDERS = (
     "order_id long, order_date timestamp_ntz, user_id long, product_id long, qty long, unit_price double, "
@@ -175,3 +176,9 @@ def test_file_names_are_parsed_per_file_and_not_per_line(spark, small, report):
     plan = report(*(getattr(T, name)(spark, small) for name in ("order_lines", "products", "inventory")))._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.rindex("Aggregate [source_file"):]
     assert "regexp_extract" in plan and "regexp_extract" not in below
+
+
+def test_a_streamed_batch_parses_file_names_per_file(spark, small):
+    plan = summary.batch_partials(T.order_lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.rindex("Aggregate [source_file"):]
+    assert "regexp_extract" in plan and "regexp_extract" not in below
